@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.nutrition import calories
 from larder.operators.reports import brand_counts, category_stats, top_k, top_per_group
+from larder.plans import sql_text as sql
 from larder.plans.catalog import read_products, typed_products
 from larder.plans.cleaning import clean_rows, run_cleaning
 from larder.sources.files import job_output_dir
@@ -90,7 +91,7 @@ def brand_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_brands(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` brands with the most cleaned products."""
     counts = brand_counts(clean_rows(read_products(spark, tables_dir)))
-    return top_k(counts, [F.col("product_count").desc()], k)
+    return top_k(counts, [F.col("product_count").desc(), F.col("brands").asc()], k)
 
 
 def category_nutrient_stats(spark: SparkSession, tables_dir: str, min_count: int = MIN_CATEGORY_SIZE) -> DataFrame:
@@ -107,10 +108,66 @@ def top_sodium_categories(spark: SparkSession, tables_dir: str, k: int = 10,
                           min_count: int = MIN_CATEGORY_SIZE) -> DataFrame:
     """The ``k`` well-populated categories with the highest mean sodium."""
     stats = category_stats(clean_rows(read_products(spark, tables_dir)), min_count=min_count, sort=False)
-    return top_k(stats, [F.col("avg_sodium").desc_nulls_last()], k)
+    return top_k(stats, [F.col("avg_sodium").desc_nulls_last(), F.col("categories").asc_nulls_first()], k)
 
 
 def product_calories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calories per 100 g of every raw listing, repeated rows included."""
     raw = typed_products(read_products(spark, tables_dir))
     return with_calories(raw).select("code", "product_name", "categories", "calories")
+
+
+# DuckDB SQL over the product table stating what the analysis reports return.
+_CALORIES = "4.0 * (sugars_100g + proteins_100g) + 9.0 * fat_100g"
+
+MOST_CALORIC_PER_CATEGORY_SQL = f"""WITH {sql.cleaned_rows_cte()},
+with_calories AS (SELECT categories, product_name, {_CALORIES} AS calories FROM cleaned),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY categories ORDER BY calories DESC, product_name DESC) AS rn
+  FROM with_calories WHERE calories IS NOT NULL
+)
+SELECT categories, product_name, calories FROM ranked WHERE rn = 1"""
+
+BRAND_PRODUCT_COUNTS_SQL = f"""WITH {sql.cleaned_rows_cte()}
+SELECT brands, count(*) AS product_count FROM cleaned WHERE brands IS NOT NULL
+GROUP BY brands ORDER BY product_count DESC"""
+
+TOP_BRANDS_SQL = f"""WITH {sql.cleaned_rows_cte()}
+SELECT brands, count(*) AS product_count FROM cleaned WHERE brands IS NOT NULL
+GROUP BY brands ORDER BY product_count DESC, brands ASC LIMIT 10"""
+
+_STATS_SELECT = """SELECT categories, avg(sodium_100g) AS avg_sodium, avg(sugars_100g) AS avg_sugars,
+       avg(fat_100g) AS avg_fat, avg(proteins_100g) AS avg_proteins, count(*) AS product_count
+FROM cleaned GROUP BY categories"""
+
+CATEGORY_NUTRIENT_STATS_SQL = f"""WITH {sql.cleaned_rows_cte()}
+{_STATS_SELECT} HAVING count(*) >= 50 ORDER BY avg_sodium DESC NULLS LAST"""
+
+CATEGORY_NUTRIENT_MEANS_SQL = f"""WITH {sql.cleaned_rows_cte()}
+{_STATS_SELECT} ORDER BY avg_sodium DESC NULLS LAST"""
+
+TOP_SODIUM_CATEGORIES_SQL = f"""WITH {sql.cleaned_rows_cte()}
+{_STATS_SELECT} HAVING count(*) >= 50 ORDER BY avg_sodium DESC NULLS LAST, categories ASC LIMIT 10"""
+
+PRODUCT_CALORIES_SQL = f"""SELECT code, product_name, categories,
+  4.0 * ({sql.decimal('sugars_100g')} + {sql.decimal('proteins_100g')}) + 9.0 * {sql.decimal('fat_100g')} AS calories
+FROM food_products"""
+
+NUTRITION_REPORTS_SQL = f"""WITH {sql.cleaned_rows_cte()},
+with_calories AS (SELECT categories, product_name, {_CALORIES} AS calories FROM cleaned),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY categories ORDER BY calories DESC, product_name DESC) AS rn
+  FROM with_calories WHERE calories IS NOT NULL
+),
+stats AS ({_STATS_SELECT} HAVING count(*) >= 50)
+SELECT 'most_caloric_per_category' AS report, categories, product_name, calories, CAST(NULL AS VARCHAR) AS brands,
+       CAST(NULL AS DOUBLE) AS avg_sodium, CAST(NULL AS DOUBLE) AS avg_sugars, CAST(NULL AS DOUBLE) AS avg_fat,
+       CAST(NULL AS DOUBLE) AS avg_proteins, CAST(NULL AS BIGINT) AS product_count
+FROM ranked WHERE rn = 1
+UNION ALL
+SELECT 'brand_product_counts', NULL, NULL, NULL, brands, NULL, NULL, NULL, NULL, count(*)
+FROM cleaned WHERE brands IS NOT NULL GROUP BY brands
+UNION ALL
+SELECT 'category_nutrient_stats', categories, NULL, NULL, NULL, avg_sodium, avg_sugars, avg_fat, avg_proteins,
+       product_count
+FROM stats"""

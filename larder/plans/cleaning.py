@@ -22,6 +22,7 @@ from larder.functions.text import is_present
 from larder.operators.cleaning import dedupe, drop_incomplete, high_sodium, low_score
 from larder.operators.columns import keep_columns
 from larder.operators.reports import stage_table, top_k, value_counts
+from larder.plans import sql_text as sql
 from larder.plans.catalog import NUTRITION_COLUMNS, NUTRITION_KEYS, read_products, typed_products
 from larder.sources.files import job_output_dir, read_csv, write_csv
 
@@ -109,7 +110,7 @@ def clean_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_clean_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` categories with the most cleaned products."""
     counts = category_counts(clean_rows(read_products(spark, tables_dir)))
-    return top_k(counts, [F.col("count").desc()], k)
+    return top_k(counts, [F.col("count").desc(), F.col("categories").asc_nulls_first()], k)
 
 
 def low_score_products(spark: SparkSession, tables_dir: str, at_most: int = 3) -> DataFrame:
@@ -120,3 +121,28 @@ def low_score_products(spark: SparkSession, tables_dir: str, at_most: int = 3) -
 def high_sodium_products(spark: SparkSession, tables_dir: str, above: float = 1.0) -> DataFrame:
     """Cleaned products with more than ``above`` sodium per 100 g, as stored."""
     return high_sodium(clean_rows(read_products(spark, tables_dir)), above)
+
+
+# DuckDB SQL over the product table stating what the cleaning reports return.
+CLEANED_ROWS_SQL = f"WITH {sql.cleaned_rows_cte()}\nSELECT * FROM cleaned"
+
+CLEANING_STAGE_COUNTS_SQL = """
+SELECT CAST(1 AS INTEGER) AS step, 'raw' AS stage, count(*) AS row_count FROM food_products
+UNION ALL
+SELECT 2, 'complete', count(*) FROM food_products WHERE product_name IS NOT NULL AND categories IS NOT NULL
+UNION ALL
+SELECT 3, 'deduplicated', count(*) FROM (
+  SELECT DISTINCT product_name, categories FROM food_products
+  WHERE product_name IS NOT NULL AND categories IS NOT NULL
+)"""
+
+CLEAN_CATEGORY_COUNTS_SQL = f"""WITH {sql.cleaned_rows_cte()}
+SELECT categories, count(*) AS count FROM cleaned GROUP BY categories ORDER BY count DESC"""
+
+TOP_CLEAN_CATEGORIES_SQL = f"""WITH {sql.cleaned_rows_cte()}
+SELECT categories, count(*) AS count FROM cleaned GROUP BY categories
+ORDER BY count DESC, categories ASC NULLS FIRST LIMIT 10"""
+
+LOW_SCORE_PRODUCTS_SQL = f"WITH {sql.cleaned_rows_cte()}\nSELECT * FROM cleaned WHERE nutriscore_score <= 3"
+
+HIGH_SODIUM_PRODUCTS_SQL = f"WITH {sql.cleaned_rows_cte()}\nSELECT * FROM cleaned WHERE sodium_100g > 1.0"

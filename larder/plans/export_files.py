@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.plans import sql_text as sql
 from larder.plans.catalog import COLUMN_TYPES_TABLE, EXPORT_LINES_TABLE
 from larder.plans.cleaning import run_cleaning
 from larder.plans.extract import run_extract
@@ -55,3 +56,89 @@ def catalog_extract_from_lines(spark: SparkSession, tables_dir: str, output_dir:
     """The extract job run on parsed export files; returns the exported rows."""
     path = job_output_dir(spark, "catalog_extract_from_lines", output_dir)
     return run_extract(spark, export_rows(spark, tables_dir), path, raw_dump=False).extract
+
+
+# DuckDB SQL over the export tables stating what the export reports return.
+# DuckDB's regular expressions have no look-behind, so this tokenizer takes
+# each field with the tab that ends it and stops at the first field that
+# ends the line: a second, independent statement of the same field rules.
+_TAB = "chr(9)"
+_FIELD_WITH_END = r'("[^"]*"[^\t]*|"[^"]*$|[^\t]*)(\t|$)'
+
+_HEADERS_CTE = f"""headers AS (
+  SELECT file_name,
+         string_split(regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{{FEFF}}', ''), {_TAB}) AS raw_names
+  FROM export_lines WHERE line_no = 1
+),
+header_lists AS (
+  SELECT file_name, raw_names, list_transform(raw_names, lambda x: translate(trim(x, ' '), ' .', '__')) AS names
+  FROM headers
+)"""
+
+EXPORT_HEADER_NAMES_SQL = f"""WITH {_HEADERS_CTE},
+fields AS (
+  SELECT file_name, raw_names, names, unnest(range(1, len(raw_names) + 1)) AS i FROM header_lists
+),
+named AS (SELECT file_name, CAST(i AS INTEGER) AS position, raw_names[i] AS raw_name, names[i] AS column_name FROM fields)
+SELECT file_name, position, raw_name, column_name,
+       count(*) OVER (PARTITION BY file_name, column_name) > 1 AS collides
+FROM named"""
+
+MISSING_REQUIRED_COLUMNS_SQL = f"""WITH {_HEADERS_CTE}
+SELECT h.file_name, t.column_name
+FROM header_lists h, column_types t
+WHERE t.required AND NOT list_contains(h.names, t.column_name)"""
+
+_DECLARED = [
+    ("code", "string"), ("product_name", "string"), ("quantity", "string"), ("packaging", "string"),
+    ("brands", "string"), ("categories", "string"), ("categories_tags", "string"), ("countries", "string"),
+    ("states", "string"), ("nutriscore_score", "int"), ("nutriscore_grade", "string"),
+    ("sodium_100g", "double"), ("sugars_100g", "double"), ("fat_100g", "double"), ("proteins_100g", "double"),
+    ("nutriments", "string"), ("created_datetime", "timestamp"),
+]
+
+
+def _typed_field(name: str, kind: str) -> str:
+    raw = f"fields[list_position(names, '{name}')]"
+    if kind == "int":
+        return f"{sql.integer(raw)} AS {name}"
+    if kind == "double":
+        return f"{sql.decimal(raw)} AS {name}"
+    if kind == "timestamp":
+        return f"{sql.iso_timestamp(raw)} AS {name}"
+    return f"{raw} AS {name}"
+
+
+_PARSED_CTE = f"""{_HEADERS_CTE},
+usable AS (SELECT file_name, names FROM header_lists WHERE len(list_distinct(names)) = len(names)),
+data_lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM export_lines WHERE line_no > 1
+),
+tokens AS (
+  SELECT file_name, line_no,
+         regexp_extract_all(text, '{_FIELD_WITH_END}', 1) AS toks,
+         regexp_extract_all(text, '{_FIELD_WITH_END}', 2) AS ends
+  FROM data_lines WHERE text <> ''
+),
+split AS (
+  SELECT file_name, line_no,
+         list_transform(toks[1:coalesce(list_position(ends, ''), len(toks))],
+           lambda t: nullif(CASE WHEN NOT starts_with(t, '"') THEN t
+                            WHEN regexp_matches(t, '^"[^"]*"') THEN regexp_extract(t, '^"([^"]*)"', 1)
+                            ELSE substring(t, 2) END, '')) AS fields
+  FROM tokens
+),
+parsed AS (
+  SELECT s.file_name, s.line_no, {", ".join(_typed_field(n, k) for n, k in _DECLARED)}
+  FROM split s JOIN usable u ON s.file_name = u.file_name
+)"""
+
+PARSE_EXPORT_LINES_SQL = f"WITH {_PARSED_CTE}\nSELECT * FROM parsed"
+
+CLEAN_NUTRITION_FROM_LINES_SQL = f"""WITH {_PARSED_CTE},
+{sql.cleaned_rows_cte(source="parsed", typed_source=True)}
+SELECT * FROM cleaned"""
+
+CATALOG_EXTRACT_FROM_LINES_SQL = f"""WITH {_PARSED_CTE},
+{sql.extract_survivors_cte(source="parsed", columns=[n for n, _ in _DECLARED])}
+SELECT code, product_name, brands, categories, countries FROM survivors WHERE {sql.ACTIVE_CONDITION}"""

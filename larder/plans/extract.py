@@ -24,6 +24,7 @@ from larder.functions.text import is_non_blank, is_present, lacks_text
 from larder.operators.cleaning import active_products, all_present, dedupe, drop_incomplete
 from larder.operators.columns import keep_columns, normalize_names
 from larder.operators.reports import stage_table, take_rows
+from larder.plans import sql_text as sql
 from larder.plans.catalog import read_products
 from larder.sources.files import job_output_dir, read_json, read_json_text, write_json
 
@@ -128,3 +129,16 @@ def raw_rows_json(spark: SparkSession, tables_dir: str, output_dir: str | None =
     path = job_output_dir(spark, "raw_rows_json", output_dir)
     write_json(read_products(spark, tables_dir), path)
     return read_json_text(spark, path)
+
+
+# DuckDB SQL over the product table stating what the extract reports return.
+CATALOG_EXTRACT_SQL = f"""WITH {sql.extract_survivors_cte()}
+SELECT code, product_name, brands, categories, countries FROM survivors WHERE {sql.ACTIVE_CONDITION}"""
+
+EXTRACT_STAGE_COUNTS_SQL = f"""WITH {sql.extract_survivors_cte()},
+active AS (SELECT count(*) AS n FROM survivors WHERE {sql.ACTIVE_CONDITION})
+SELECT CAST(1 AS INTEGER) AS step, 'raw' AS stage, count(*) AS row_count FROM food_products
+UNION ALL SELECT 2, 'complete', count(*) FROM complete_rows
+UNION ALL SELECT 3, 'deduplicated', count(*) FROM survivors
+UNION ALL SELECT 4, 'active', n FROM active
+UNION ALL SELECT 5, 'exported', n FROM active"""

@@ -21,6 +21,7 @@ from larder.functions.nutrition import NUTRIENT_FIELDS, parse_nutrients, rescale
 from larder.operators.cleaning import dedupe, drop_incomplete
 from larder.operators.columns import drop_columns, flatten_struct, keep_columns, rename_columns
 from larder.operators.reports import top_k, value_counts
+from larder.plans import sql_text as sql
 from larder.plans.catalog import NUTRITION_COLUMNS, NUTRITION_KEYS, read_products, typed_products
 from larder.plans.cleaning import category_counts
 from larder.sources.files import job_output_dir, read_csv, write_csv
@@ -97,4 +98,30 @@ def raw_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_raw_categories(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` most frequent raw categories values."""
     counts = value_counts(read_products(spark, tables_dir), "categories")
-    return top_k(counts, [F.col("count").desc()], k)
+    return top_k(counts, [F.col("count").desc(), F.col("categories").asc_nulls_first()], k)
+
+
+# DuckDB SQL over the product table stating what the normalisation reports return.
+_NUTRIENTS_SELECT = ", ".join(
+    f"{sql.json_number('nutriments', n)} AS {n}" for n in NUTRIENT_FIELDS
+)
+
+NORMALIZE_NUTRIENTS_SQL = f"""WITH typed AS (
+  SELECT {sql.TYPED_NUTRITION_SELECT}, nutriments FROM food_products
+  WHERE product_name IS NOT NULL AND categories IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_name, categories
+                               ORDER BY {sql.NUTRITION_ORDER}, nutriments ASC NULLS FIRST) AS rn
+  FROM typed
+)
+SELECT product_name, categories, packaging, brands, nutriscore_score, nutriscore_grade,
+       sodium_100g / 1000.0 AS sodium_g_per_100g, sugars_100g, fat_100g, proteins_100g, {_NUTRIENTS_SELECT}
+FROM ranked WHERE rn = 1"""
+
+PARSED_NUTRIENTS_SQL = f"SELECT code, nutriments, {_NUTRIENTS_SELECT} FROM food_products"
+
+RAW_CATEGORY_COUNTS_SQL = "SELECT categories, count(*) AS count FROM food_products GROUP BY categories ORDER BY count DESC"
+
+TOP_RAW_CATEGORIES_SQL = """SELECT categories, count(*) AS count FROM food_products GROUP BY categories
+ORDER BY count DESC, categories ASC NULLS FIRST LIMIT 10"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions.nutrition import parse_nutrients
 from larder.operators.cleaning import all_present, dedupe, drop_incomplete, within_range
 from larder.operators.reports import stage_table
+from larder.plans import sql_text as sql
 from larder.plans.catalog import read_products
 from larder.plans.normalization import with_nutrients
 from larder.sources.files import job_output_dir, read_parquet, write_parquet
@@ -77,3 +78,26 @@ def remove_outliers(spark: SparkSession, tables_dir: str, output_dir: str | None
 def outlier_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows at each stage of the outlier job."""
     return outlier_stage_counts_of(read_products(spark, tables_dir))
+
+
+# DuckDB SQL over the product table stating what the outlier reports return.
+_OUTLIER_PARSED = f"""parsed AS (
+  SELECT *, {", ".join(f"{sql.json_number('nutriments', n)} AS {n}" for n in ("sodium", "sugars", "fat", "proteins"))}
+  FROM food_products
+  WHERE product_name IS NOT NULL AND categories IS NOT NULL AND nutriments IS NOT NULL AND packaging IS NOT NULL
+),
+in_range AS (SELECT * FROM parsed WHERE sodium BETWEEN 0 AND 1000)"""
+
+_OUTLIER_ORDER = sql.first_row_order(
+    [c for c in sql.PRODUCT_COLUMNS if c not in OUTLIER_KEYS] + ["sodium", "sugars", "fat", "proteins"]
+)
+
+REMOVE_OUTLIERS_SQL = f"""WITH {_OUTLIER_PARSED},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY product_name, code ORDER BY {_OUTLIER_ORDER}) AS rn FROM in_range)
+SELECT {", ".join(sql.PRODUCT_COLUMNS)}, sodium, sugars, fat, proteins FROM ranked WHERE rn = 1"""
+
+OUTLIER_STAGE_COUNTS_SQL = f"""WITH {_OUTLIER_PARSED}
+SELECT CAST(1 AS INTEGER) AS step, 'raw' AS stage, count(*) AS row_count FROM food_products
+UNION ALL SELECT 2, 'complete', count(*) FROM parsed
+UNION ALL SELECT 3, 'in_range', count(*) FROM in_range
+UNION ALL SELECT 4, 'deduplicated', count(*) FROM (SELECT DISTINCT product_name, code FROM in_range)"""

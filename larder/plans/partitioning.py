@@ -7,22 +7,26 @@ Snappy Parquet in folders ``categories=<label>/year=<year>``.
 
 Writing rebalances rows on the folder columns, so adaptive execution splits
 a label that holds a large share of the rows over several tasks instead of
-sending it all to one writer. Reading a label and year back touches only that
-folder: the filter becomes a partition filter.
+sending it all to one writer. Reading one label and year back lists and
+reads only that folder.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import regex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from larder.functions.columns import column
 from larder.functions.records import creation_year
 from larder.functions.text import sanitize_label
 from larder.operators.columns import require_columns, normalize_names
+from larder.plans import sql_text as sql
 from larder.plans.catalog import read_products
 from larder.plans.extract import EXTRACT_REQUIRED, one_per_barcode
 from larder.sources.files import job_output_dir, read_parquet, write_parquet
@@ -49,38 +53,62 @@ def partitioned_rows(raw: DataFrame) -> DataFrame:
     return survivors.withColumn("categories", sanitize_label("categories"))
 
 
+# Characters that never need escaping in a folder name; labels use only these.
+_PLAIN_FOLDER_TEXT = r"^[\p{L}\p{N}_ -]+$"
+
+# Folder name Spark gives a null or empty partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
 @dataclass(frozen=True)
 class PartitionRun:
     """What one run of the partition job produced."""
 
     path: str
     schema: T.StructType
-    written: DataFrame
+    rows: DataFrame
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The folders read back: labels as text, ``year`` as int.
+        """All folders read back: labels as text, ``year`` as int, in column order.
 
         An empty label and a null year read back as null, because a folder
         cannot be named by empty text.
         """
-        return read_parquet(spark, self.path, self.schema)
+        back = read_parquet(spark, self.path, self.schema)
+        return back.select(*[column(c) for c in self.schema.fieldNames()])
+
+    def read_slice(self, spark: SparkSession, label: str, year: int | None) -> DataFrame:
+        """Rows of one label and year, listing and reading only that folder."""
+        label_dir = label if label else NULL_FOLDER
+        year_dir = NULL_FOLDER if year is None else str(int(year))
+        if label and not regex.match(_PLAIN_FOLDER_TEXT, label):
+            return partition_slice(self.read(spark), label, year)
+        folder = f"{self.path}/categories={label_dir}/year={year_dir}"
+        try:
+            back = spark.read.schema(self.schema).option("basePath", self.path).parquet(folder)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return spark.createDataFrame([], self.schema)
+        restored = back.withColumn("categories", F.lit(label).cast("string"))
+        return restored.select(*[column(c) for c in self.schema.fieldNames()])
 
 
 def run_partitioning(spark: SparkSession, raw: DataFrame, path: str) -> PartitionRun:
     """Write the partitioned catalogue at ``path``, replacing earlier output."""
     rows = partitioned_rows(raw)
     write_parquet(rows, path, partition_by=PARTITION_COLUMNS, compression="snappy")
-    run = PartitionRun(path, rows.schema, rows)
-    back = run.read(spark).select(*[column(c) for c in rows.columns])
-    # Labels are never null, so a null folder label was an empty one.
-    restored = back.withColumn("categories", F.coalesce(F.col("categories"), F.lit("")))
-    return PartitionRun(path, rows.schema, restored)
+    return PartitionRun(path, rows.schema, rows)
 
 
 def partitioned_catalog(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the partition job; return the rows as written, in column order."""
+    """Run the partition job; return the rows it wrote, in column order.
+
+    The rows come from the same deterministic plan that was written, so no
+    folder listing is needed to return them.
+    """
     path = job_output_dir(spark, "partitioned_catalog", output_dir)
-    return run_partitioning(spark, read_products(spark, tables_dir), path).written
+    return run_partitioning(spark, read_products(spark, tables_dir), path).rows
 
 
 def partition_counts(folders: DataFrame) -> DataFrame:
@@ -105,8 +133,7 @@ def catalog_partition_slice(spark: SparkSession, tables_dir: str, label: str = S
     """Run the partition job; read back one label and year."""
     path = job_output_dir(spark, "catalog_partition_slice", output_dir)
     run = run_partitioning(spark, read_products(spark, tables_dir), path)
-    columns = run.written.columns
-    return partition_slice(run.read(spark), label, year).select(*[column(c) for c in columns])
+    return run.read_slice(spark, label, year)
 
 
 def category_labels(raw: DataFrame) -> DataFrame:
@@ -118,3 +145,23 @@ def category_labels(raw: DataFrame) -> DataFrame:
 def sanitized_category_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The folder label of every distinct raw categories value."""
     return category_labels(read_products(spark, tables_dir))
+
+
+# DuckDB SQL over the product table stating what the partition reports return.
+_PARTITIONED_SELECT = ", ".join(
+    f"{sql.label('categories')} AS categories" if c == "categories" else c for c in sql.PRODUCT_COLUMNS
+) + f", {sql.utc_year('created_datetime')} AS year"
+
+PARTITIONED_CATALOG_SQL = f"""WITH {sql.extract_survivors_cte()}
+SELECT {_PARTITIONED_SELECT} FROM survivors"""
+
+CATALOG_PARTITION_COUNTS_SQL = f"""WITH {sql.extract_survivors_cte()},
+labelled AS (SELECT {_PARTITIONED_SELECT} FROM survivors)
+SELECT nullif(categories, '') AS categories, year, count(*) AS row_count FROM labelled GROUP BY ALL"""
+
+CATALOG_PARTITION_SLICE_SQL = f"""WITH {sql.extract_survivors_cte()},
+labelled AS (SELECT {_PARTITIONED_SELECT} FROM survivors)
+SELECT * FROM labelled WHERE categories = '{SLICE_LABEL}' AND year = {SLICE_YEAR}"""
+
+SANITIZED_CATEGORY_LABELS_SQL = f"""SELECT categories, {sql.label('categories')} AS label
+FROM (SELECT DISTINCT categories FROM food_products)"""

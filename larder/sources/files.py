@@ -146,13 +146,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None =
     """Write Parquet, replacing earlier output, optionally in folders by columns.
 
     For partitioned output the rows are rebalanced on the partition columns
-    first: adaptive execution then splits a folder that holds a large share
-    of the rows over several tasks and merges small ones, so neither one huge
-    task nor a flood of tiny files results.
+    first, into as many tasks as the session's shuffle partitions: each
+    folder is then written by one task (one file), and adaptive execution
+    splits a folder that holds a large share of the rows over several tasks.
+    Writing many small folders costs per file, so the writers keep every
+    core busy rather than being merged into one task by size alone.
     """
     writer_df = df
     if partition_by:
-        writer_df = df.hint("rebalance", *partition_by)
+        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        writer_df = df.hint("rebalance", tasks, *partition_by)
     writer = writer_df.write.mode("overwrite").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
