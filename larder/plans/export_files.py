@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.plans import sql_text as sql
 from larder.plans.catalog import COLUMN_TYPES_TABLE, EXPORT_LINES_TABLE
 from larder.plans.cleaning import run_cleaning
-from larder.plans.extract import run_extract
+from larder.plans.extract import EXTRACT_INPUT, run_extract
 from larder.sources.export_lines import ParsedExport, header_names, missing_required, parse_export, read_column_types
 from larder.sources.files import job_output_dir, read_table
 
@@ -140,5 +140,5 @@ CLEAN_NUTRITION_FROM_LINES_SQL = f"""WITH {_PARSED_CTE},
 SELECT * FROM cleaned"""
 
 CATALOG_EXTRACT_FROM_LINES_SQL = f"""WITH {_PARSED_CTE},
-{sql.extract_survivors_cte(source="parsed", columns=[n for n, _ in _DECLARED])}
+{sql.extract_survivors_cte(source="parsed", columns=EXTRACT_INPUT)}
 SELECT code, product_name, brands, categories, countries FROM survivors WHERE {sql.ACTIVE_CONDITION}"""

@@ -31,6 +31,8 @@ from larder.sources.files import job_output_dir, read_json, read_json_text, writ
 EXTRACT_KEY = "code"
 EXTRACT_REQUIRED = ["product_name", "categories", "brands"]
 EXTRACT_COLUMNS = ["code", "product_name", "brands", "categories", "countries"]
+# What the extract reads of each listing: its output columns and the states.
+EXTRACT_INPUT = [*EXTRACT_COLUMNS, "states"]
 EXTRACT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXTRACT_COLUMNS])
 RETIRED_STATE = "discontinued"
 SAMPLE_ROWS = 150
@@ -46,9 +48,15 @@ def one_per_barcode(tidy: DataFrame) -> DataFrame:
 
 
 def extract_rows(raw: DataFrame) -> DataFrame:
-    """The five-column extract of active survivors, as a lazy plan."""
-    tidy = normalize_names(raw)
-    survivors = one_per_barcode(tidy)
+    """The five-column extract of active survivors, as a lazy plan.
+
+    Only the five output columns and ``states`` are carried into the
+    barcode shuffle: the survivor is chosen by name, brand, category,
+    country and states, which fixes everything the extract outputs, so long
+    free-text columns never cross the network.
+    """
+    narrow = keep_columns(normalize_names(raw), EXTRACT_INPUT)
+    survivors = one_per_barcode(narrow)
     return keep_columns(active_products(survivors, retired=RETIRED_STATE), EXTRACT_COLUMNS)
 
 
@@ -59,7 +67,7 @@ def extract_stage_counts_of(raw: DataFrame, max_output: int | None = None) -> Da
     complete rows and keeping the survivor the extract would keep; the
     per-barcode results are then summed.
     """
-    tidy = normalize_names(raw)
+    tidy = keep_columns(normalize_names(raw), EXTRACT_INPUT)
     complete = all_present(EXTRACT_REQUIRED, tidy)
     others = [c for c in tidy.columns if c != EXTRACT_KEY]
     per_code = tidy.groupBy(column(EXTRACT_KEY)).agg(
@@ -132,10 +140,10 @@ def raw_rows_json(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 
 # DuckDB SQL over the product table stating what the extract reports return.
-CATALOG_EXTRACT_SQL = f"""WITH {sql.extract_survivors_cte()}
+CATALOG_EXTRACT_SQL = f"""WITH {sql.extract_survivors_cte(columns=EXTRACT_INPUT)}
 SELECT code, product_name, brands, categories, countries FROM survivors WHERE {sql.ACTIVE_CONDITION}"""
 
-EXTRACT_STAGE_COUNTS_SQL = f"""WITH {sql.extract_survivors_cte()},
+EXTRACT_STAGE_COUNTS_SQL = f"""WITH {sql.extract_survivors_cte(columns=EXTRACT_INPUT)},
 active AS (SELECT count(*) AS n FROM survivors WHERE {sql.ACTIVE_CONDITION})
 SELECT CAST(1 AS INTEGER) AS step, 'raw' AS stage, count(*) AS row_count FROM food_products
 UNION ALL SELECT 2, 'complete', count(*) FROM complete_rows

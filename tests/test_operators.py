@@ -19,11 +19,13 @@ CATALOGUE_SCHEMA = "row_id string, code string, product_name string, categories
                    "states string, countries string"
 
 # Eleven listings covering every extract rule; only rows 1, 2, 6 and 11 survive.
+# Row 4 is the first of barcode 010 by name, brand, category, country and
+# states, so it survives deduplication and then the barcode drops out.
 CATALOGUE = [
     ("01", "007", "Tea", "Drinks", "A", "en:complete", "FR"),
     ("02", "7", "Tea", "Drinks", "A", "en:complete", "FR"),
     ("03", "007", "Tea XL", "Drinks", "A", "en:complete", "FR"),
-    ("04", "010", "Jam", "Spreads", "B", "en:discontinued", "FR"),
+    ("04", "010", "Jam", "Spreads", "B", "en:discontinued", "BE"),
     ("05", "010", "Jam", "Spreads", "B", "en:complete", "FR"),
     ("06", None, "Oil", "Fats", "C", "en:complete", None),
     ("07", None, "Salt", "Spices", "C", "en:complete", "FR"),
@@ -46,6 +48,14 @@ def test_extract_dedups_before_the_active_filter(catalogue):
     assert rows[0].__fields__ == ["code", "product_name", "brands", "categories", "countries"]
 
 
+def test_extract_survivor_is_the_first_by_output_columns(catalogue):
+    from larder.operators.columns import keep_columns
+    from larder.plans.extract import EXTRACT_INPUT, one_per_barcode
+    survivors = {r.code: r for r in one_per_barcode(keep_columns(catalogue, EXTRACT_INPUT)).collect()}
+    assert survivors["010"].states == "en:discontinued"
+    assert survivors["007"].product_name == "Tea" and survivors[None].product_name == "Oil"
+
+
 def test_extract_stage_counts(catalogue):
     got = [(r.step, r.stage, r.row_count) for r in extract_stage_counts_of(catalogue).orderBy("step").collect()]
     assert got == [(1, "raw", 11), (2, "complete", 10), (3, "deduplicated", 7), (4, "active", 4),
