@@ -1,0 +1,5 @@
+"""Incremental processing of export files as they arrive."""
+
+from larder.streaming.export_files import EXPORT_LINES_SCHEMA, start_export_parsing
+
+__all__ = ["EXPORT_LINES_SCHEMA", "start_export_parsing"]

@@ -1,0 +1,52 @@
+"""Parse raw export lines incrementally, as new line files land in a folder.
+
+New Parquet files of export lines ``(line_id, file_name, line_no, line)`` are
+picked up by a Structured Streaming file source. Each micro-batch is parsed
+with the batch parser (header join, typing by name) and written to its own
+folder ``batch=<id>`` under the output, replacing that folder: a batch that
+is replayed after a failure rewrites the same rows instead of adding them
+twice, and progress is tracked in the checkpoint folder.
+
+Each export file's lines (its header and data lines) must arrive in the same
+line file, so that a micro-batch always holds the header of its data lines.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from larder.sources.export_lines import DeclaredColumn, parse_export
+
+EXPORT_LINES_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+
+
+def start_export_parsing(spark: SparkSession, source_dir: str, declared: Sequence[DeclaredColumn],
+                         output_dir: str, checkpoint_dir: str, available_now: bool = True,
+                         max_files_per_batch: int | None = None) -> StreamingQuery:
+    """Start parsing line files from ``source_dir`` into typed rows under ``output_dir``.
+
+    With ``available_now`` the query processes what is there and stops;
+    otherwise it keeps watching the folder. ``checkpoint_dir`` must be on
+    storage every executor and the driver can reach.
+    """
+    lines = spark.readStream.schema(EXPORT_LINES_SCHEMA)
+    if max_files_per_batch:
+        lines = lines.option("maxFilesPerTrigger", str(max_files_per_batch))
+    stream = lines.parquet(source_dir)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = parse_export(batch, declared).rows
+        rows.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch={batch_id}")
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()

@@ -1,0 +1,28 @@
+"""Incremental export parsing gives the same rows as the batch parser."""
+
+from __future__ import annotations
+
+import os
+
+from larder.sources.export_lines import parse_export, read_column_types
+from larder.streaming import EXPORT_LINES_SCHEMA, start_export_parsing
+
+
+def test_stream_matches_batch(spark, data_root, out_dir):
+    tables = f"{data_root}/sf0.01"
+    lines = spark.read.parquet(f"{tables}/export_lines.parquet")
+    declared = read_column_types(spark.read.parquet(f"{tables}/column_types.parquet"))
+    source = os.path.join(out_dir, "incoming")
+    files = [r.file_name for r in lines.select("file_name").distinct().collect()]
+    for i, name in enumerate(files):
+        lines.filter(lines.file_name == name).write.mode("overwrite").parquet(f"{source}/part{i}")
+    # each export file arrives as its own line file, one file per micro-batch
+    query = start_export_parsing(spark, f"{source}/*", declared, os.path.join(out_dir, "parsed"),
+                                 os.path.join(out_dir, "checkpoint"), max_files_per_batch=1)
+    query.awaitTermination(300)
+    assert query.exception() is None
+    streamed = spark.read.parquet(os.path.join(out_dir, "parsed")).drop("batch")
+    expected = parse_export(lines, declared).rows
+    assert sorted(map(tuple, streamed.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    assert streamed.schema.fieldNames() == expected.schema.fieldNames()
+    assert EXPORT_LINES_SCHEMA.fieldNames() == lines.columns
