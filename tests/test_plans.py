@@ -74,7 +74,7 @@ def test_stage_counts_scan_once(spark, tables):
 def test_partition_slice_reads_one_folder(spark, tables, out_dir):
     run = partitioning.run_partitioning(spark, read_products(spark, tables), out_dir)
     files = run.read_slice(spark, "Snacks Sweet snacks Biscuits", 2020).inputFiles()
-    assert files and all("/categories=Snacks Sweet snacks Biscuits/year=2020/" in f for f in files)
+    assert files and all("/categories=Snacks%20Sweet%20snacks%20Biscuits/year=2020/" in f for f in files)
 
 
 def test_export_header_broadcast_is_checked(spark, tables):
