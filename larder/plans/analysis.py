@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.nutrition import calories
+from larder.functions.records import creation_year
+from larder.operators.columns import keep_columns, normalize_names
 from larder.operators.reports import brand_counts, category_stats, top_k, top_per_group
 from larder.plans import sql_text as sql
 from larder.plans.catalog import read_products, typed_products
 from larder.plans.cleaning import clean_rows, run_cleaning
+from larder.plans.extract import one_per_barcode
 from larder.sources.files import job_output_dir
 
 MIN_CATEGORY_SIZE = 50
@@ -171,3 +174,33 @@ UNION ALL
 SELECT 'category_nutrient_stats', categories, NULL, NULL, NULL, avg_sodium, avg_sugars, avg_fat, avg_proteins,
        product_count
 FROM stats"""
+
+
+# Brand trend: one listing per barcode, counted per brand and creation year.
+TREND_INPUT = ["code", "product_name", "brands", "categories", "created_datetime"]
+
+
+def brand_trend(raw: DataFrame) -> DataFrame:
+    """``(brands, year, product_count)``: listings per brand and UTC creation year.
+
+    Listings need a name, a category and a brand; each barcode counts once
+    (null barcodes form one group), its survivor chosen by name, brand,
+    category and creation time. ``year`` is null when the creation time is.
+    Sorted by brand, then year. Both aggregates are partial per map task, so
+    a brand with a large share of the listings costs no more than others.
+    """
+    tidy = keep_columns(normalize_names(raw), TREND_INPUT)
+    survivors = one_per_barcode(typed_products(tidy))
+    yearly = survivors.withColumn("year", creation_year("created_datetime"))
+    counts = yearly.groupBy("brands", "year").agg(F.count(F.lit(1)).alias("product_count"))
+    return counts.orderBy(F.col("brands").asc(), F.col("year").asc_nulls_first())
+
+
+def brand_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings per brand and creation year, one per barcode."""
+    return brand_trend(read_products(spark, tables_dir))
+
+
+BRAND_TREND_BY_YEAR_SQL = f"""WITH {sql.extract_survivors_cte(columns=TREND_INPUT)}
+SELECT brands, {sql.utc_year('created_datetime')} AS year, count(*) AS product_count
+FROM survivors GROUP BY ALL ORDER BY brands, year NULLS FIRST"""

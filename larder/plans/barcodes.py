@@ -1,0 +1,52 @@
+"""Barcode variants: raw barcodes that name the same product number.
+
+Exports write one barcode several ways: with spaces around it, or with extra
+leading zeros (an 8-digit code padded to 13 digits, '0300...' beside
+'300...'). Exact deduplication keeps such variants apart on purpose; this
+report lists them so they can be reviewed.
+
+Plan: one aggregate per (canonical, raw) barcode, partial in every map task,
+then a window over each canonical barcode's few raw variants. The window's
+groups are the distinct spellings of one number, so they stay small even
+when one barcode has a very large number of listings.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from larder.plans.catalog import read_products
+
+
+def canonical_barcode(code: Column) -> Column:
+    """Barcode without surrounding spaces and leading zeros ('0' stays '0')."""
+    trimmed = F.trim(code)
+    stripped = F.regexp_replace(trimmed, "^0+(?=.)", "")
+    return F.when(trimmed == F.lit(""), F.lit(None).cast("string")).otherwise(stripped)
+
+
+def variants(raw: DataFrame) -> DataFrame:
+    """``(canonical_code, code, listing_count)`` for numbers written more than one way."""
+    keyed = raw.select(canonical_barcode(F.col("code")).alias("canonical_code"), "code") \
+        .filter(F.col("canonical_code").isNotNull())
+    counts = keyed.groupBy("canonical_code", "code").agg(F.count(F.lit(1)).alias("listing_count"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("canonical_code"))
+    return counts.withColumn("spellings", spellings).filter(F.col("spellings") > 1).drop("spellings")
+
+
+def barcode_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw barcodes that differ only by spaces or leading zeros, with listing counts."""
+    return variants(read_products(spark, tables_dir))
+
+
+# DuckDB SQL over the product table stating what the variants report returns.
+BARCODE_VARIANTS_SQL = """WITH keyed AS (
+  SELECT CASE WHEN trim(code, ' ') = '' THEN NULL
+              ELSE regexp_replace(trim(code, ' '), '^0+(.)', '\\1') END AS canonical_code, code
+  FROM food_products WHERE code IS NOT NULL
+),
+counts AS (SELECT canonical_code, code, count(*) AS listing_count FROM keyed
+           WHERE canonical_code IS NOT NULL GROUP BY ALL)
+SELECT canonical_code, code, listing_count FROM counts
+WHERE canonical_code IN (SELECT canonical_code FROM counts GROUP BY 1 HAVING count(*) > 1)"""
