@@ -54,7 +54,9 @@ def parse_iso_timestamp(col: Column | str) -> Column:
     never depends on the session time zone.
     """
     c = as_column(col)
-    return F.when(c.rlike(ISO_TIMESTAMP_TEXT), F.trim(c).try_cast("timestamp"))
+    # Spark's cast needs seconds; ISO-8601 lets them out ('2025-06-04T08:04Z').
+    with_seconds = F.regexp_replace(F.trim(c), r"^([0-9-]{10}[T ][0-9]{2}:[0-9]{2})(?=[Z+-])", "$1:00")
+    return F.when(c.rlike(ISO_TIMESTAMP_TEXT), with_seconds.try_cast("timestamp"))
 
 
 _PARSERS = {

@@ -24,7 +24,7 @@ from larder.operators.columns import keep_columns
 from larder.operators.reports import stage_table, top_k, value_counts
 from larder.plans import sql_text as sql
 from larder.plans.catalog import NUTRITION_COLUMNS, NUTRITION_KEYS, read_products, typed_products
-from larder.sources.files import job_output_dir, read_csv, write_csv
+from larder.sources.files import job_output_dir, read_csv, record_report, write_csv
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
@@ -73,16 +73,20 @@ class CleaningRun:
 
 
 def run_cleaning(spark: SparkSession, raw: DataFrame, path: str, single_file: bool = True) -> CleaningRun:
-    """Clean ``raw`` and write the result as CSV at ``path``, replacing it.
+    """Clean ``raw`` into the job folder ``path``, replacing earlier output.
 
-    ``cleaned`` reads the written file back with declared types. By default
-    the output is one part file, as a hand-off; pass ``single_file=False``
-    for large outputs.
+    ``path/nutrition`` receives the cleaned rows as CSV with a header (one
+    part file by default, as a hand-off; pass ``single_file=False`` for large
+    outputs), read back with declared types as ``cleaned``.
+    ``path/stage_counts`` and ``path/category_counts`` record the row count
+    after each stage and the cleaned rows per category, as JSON Lines.
     """
     rows = clean_rows(raw)
-    write_csv(rows, path, single_file=single_file)
-    written = read_csv(spark, path, rows.schema)
-    return CleaningRun(path, written, cleaning_stage_counts(raw), category_counts(written))
+    write_csv(rows, f"{path}/nutrition", single_file=single_file)
+    written = read_csv(spark, f"{path}/nutrition", rows.schema)
+    counts = record_report(spark, cleaning_stage_counts(raw), f"{path}/stage_counts")
+    categories = record_report(spark, category_counts(rows), f"{path}/category_counts")
+    return CleaningRun(path, written, counts, categories)
 
 
 def clean_nutrition(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ from larder.operators.columns import keep_columns, normalize_names
 from larder.operators.reports import stage_table, take_rows
 from larder.plans import sql_text as sql
 from larder.plans.catalog import read_products
-from larder.sources.files import job_output_dir, read_json, read_json_text, write_json
+from larder.sources.files import job_output_dir, read_json, read_json_text, record_report, write_json
 
 EXTRACT_KEY = "code"
 EXTRACT_REQUIRED = ["product_name", "categories", "brands"]
@@ -100,11 +100,12 @@ class ExtractRun:
 
 def run_extract(spark: SparkSession, raw: DataFrame, path: str, raw_dump: bool = True,
                 max_output: int | None = None) -> ExtractRun:
-    """Run the extract job, writing JSON Lines below ``path``.
+    """Run the extract job, writing JSON Lines below the job folder ``path``.
 
     ``path/raw`` receives every raw row before cleaning when ``raw_dump``;
-    ``path/extract`` receives the extract. ``max_output`` caps the exported
-    rows for previews; by default the whole extract is written.
+    ``path/extract`` receives the extract; ``path/stage_counts`` records the
+    rows left at each stage. ``max_output`` caps the exported rows for
+    previews; by default the whole extract is written.
     """
     raw_json = None
     if raw_dump:
@@ -113,7 +114,8 @@ def run_extract(spark: SparkSession, raw: DataFrame, path: str, raw_dump: bool =
     rows = take_rows(extract_rows(raw), max_output)
     write_json(rows, f"{path}/extract")
     written = read_json(spark, f"{path}/extract", EXTRACT_SCHEMA)
-    return ExtractRun(path, written, raw_json, extract_stage_counts_of(raw, max_output))
+    counts = record_report(spark, extract_stage_counts_of(raw, max_output), f"{path}/stage_counts")
+    return ExtractRun(path, written, raw_json, counts)
 
 
 def catalog_extract(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from larder.operators.reports import top_k, value_counts
 from larder.plans import sql_text as sql
 from larder.plans.catalog import NUTRITION_COLUMNS, NUTRITION_KEYS, read_products, typed_products
 from larder.plans.cleaning import category_counts
-from larder.sources.files import job_output_dir, read_csv, write_csv
+from larder.sources.files import job_output_dir, read_csv, record_report, write_csv
 
 NORMALIZED_COLUMNS = [
     "product_name", "categories", "packaging", "brands", "nutriscore_score", "nutriscore_grade",
@@ -71,11 +71,19 @@ class NormalizationRun:
 
 
 def run_normalization(spark: SparkSession, raw: DataFrame, path: str) -> NormalizationRun:
-    """Normalise ``raw`` and write multi-part CSV at ``path``, replacing it."""
+    """Normalise ``raw`` into the job folder ``path``, replacing earlier output.
+
+    ``path/raw_category_counts`` records category frequencies before any
+    cleaning, ``path/clean_category_counts`` the cleaned rows per category
+    (a side branch of the same plan), and ``path/normalized`` receives the
+    normalised rows as multi-part CSV with a header.
+    """
+    raw_counts = record_report(spark, value_counts(raw, "categories"), f"{path}/raw_category_counts")
     rows, cleaned = normalized_rows(raw)
-    write_csv(rows, path)
-    written = read_csv(spark, path, rows.schema)
-    return NormalizationRun(path, written, value_counts(raw, "categories"), category_counts(cleaned))
+    clean_counts = record_report(spark, category_counts(cleaned), f"{path}/clean_category_counts")
+    write_csv(rows, f"{path}/normalized")
+    written = read_csv(spark, f"{path}/normalized", rows.schema)
+    return NormalizationRun(path, written, raw_counts, clean_counts)
 
 
 def normalize_nutrients(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

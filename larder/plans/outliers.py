@@ -19,7 +19,7 @@ from larder.operators.reports import stage_table
 from larder.plans import sql_text as sql
 from larder.plans.catalog import read_products
 from larder.plans.normalization import with_nutrients
-from larder.sources.files import job_output_dir, read_parquet, write_parquet
+from larder.sources.files import job_output_dir, read_parquet, record_report, write_parquet
 
 OUTLIER_REQUIRED = ["product_name", "categories", "nutriments", "packaging"]
 OUTLIER_KEYS = ["product_name", "code"]
@@ -63,10 +63,15 @@ class OutlierRun:
 
 
 def run_outliers(spark: SparkSession, raw: DataFrame, path: str) -> OutlierRun:
-    """Write the outlier-free listings as Parquet at ``path``, replacing it."""
+    """Write the outlier-free listings as Parquet under the job folder ``path``.
+
+    ``path/listings`` receives the rows, replacing earlier output, and
+    ``path/stage_counts`` records the rows left at each stage.
+    """
     rows = outlier_rows(raw)
-    write_parquet(rows, path)
-    return OutlierRun(path, read_parquet(spark, path).select(*rows.columns), outlier_stage_counts_of(raw))
+    write_parquet(rows, f"{path}/listings")
+    counts = record_report(spark, outlier_stage_counts_of(raw), f"{path}/stage_counts")
+    return OutlierRun(path, read_parquet(spark, f"{path}/listings").select(*rows.columns), counts)
 
 
 def remove_outliers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -136,6 +136,16 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
     return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
+def record_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write a small report as JSON Lines at ``path`` and return it read back.
+
+    The report is computed once, by the write; what is returned is the
+    recorded copy, so later use does not recompute it.
+    """
+    write_json(df, path)
+    return read_json(spark, path, df.schema)
+
+
 def read_json_text(spark: SparkSession, path: str, name: str = "json") -> DataFrame:
     """Read JSON Lines files as one text column, one object text per row."""
     return spark.read.text(path).withColumnRenamed("value", name)

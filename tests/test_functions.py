@@ -37,6 +37,9 @@ def test_parse_iso_timestamp(spark):
         "2025-06-04T08:04:27Z": dt.datetime(2025, 6, 4, 8, 4, 27),
         "2025-06-04T10:04:27+02:00": dt.datetime(2025, 6, 4, 8, 4, 27),
         "2025-06-04T08:04:27.250Z": dt.datetime(2025, 6, 4, 8, 4, 27, 250000),
+        "2025-06-04T08:04Z": dt.datetime(2025, 6, 4, 8, 4),
+        "2025-06-04T08:04:27-05:30": dt.datetime(2025, 6, 4, 13, 34, 27),
+        "2025-02-30T08:04:27Z": None,
         "2025-06-04T08:04:27": None,
         "1374339406": None,
         "": None,

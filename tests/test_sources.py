@@ -34,6 +34,7 @@ def test_csv_round_trip_is_lossless(spark, out_dir):
 def test_cleaning_job_hands_off_exactly(spark, data_root, out_dir):
     raw = read_products(spark, f"{data_root}/odd")
     run = run_cleaning(spark, raw, out_dir)
+    assert len([f for f in os.listdir(f"{out_dir}/nutrition") if f.startswith("part-")]) == 1
     written = sorted(map(tuple, run.cleaned.collect()), key=repr)
     from larder.plans.cleaning import clean_rows
     assert written == sorted(map(tuple, clean_rows(raw).collect()), key=repr)
