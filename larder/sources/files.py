@@ -182,8 +182,3 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | No
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def with_columns_ordered(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Select ``names`` in order (partition columns come back last on read)."""
-    return df.select(*[column(n) for n in names])

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import collections
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import (category_stats, dedupe, drop_incomplete, high_sodium, keep_columns, low_score,
-                              normalize_names, profile_columns, require_columns, top_k, value_counts,
-                              within_range)
+from larder.operators import (category_stats, dedupe, derive, drop_columns, drop_incomplete, flatten_struct,
+                              high_sodium, keep_columns, low_score, normalize_names, profile_columns,
+                              rename_columns, require_columns, sort_by, take_rows, top_k, top_per_group,
+                              value_counts, within_range)
 from larder.plans.analysis import most_caloric
 from larder.plans.extract import extract_rows, extract_stage_counts_of
 from larder.plans.partitioning import partitioned_rows
@@ -159,3 +157,24 @@ def test_profile_columns(spark):
     df = spark.createDataFrame([("", None, 1), ("x", None, None)], "a string, `b.c` double, d int")
     got = [tuple(r) for r in profile_columns(df).collect()]
     assert got == [(1, "a", "string", 2), (2, "b.c", "double", 0), (3, "d", "int", 1)]
+
+
+def test_column_steps(spark):
+    df = spark.createDataFrame([(1, "x")], "sodium_100g int, nutriments string")
+    assert derive(df, "y", F.lit(2), requires=["absent"]).columns == df.columns
+    assert derive(df, "y", F.lit(2), requires=["nutriments"]).columns == [*df.columns, "y"]
+    assert rename_columns(df, {"sodium_100g": "sodium_g_per_100g", "absent": "z"}).columns == \
+        ["sodium_g_per_100g", "nutriments"]
+    assert drop_columns(df, ["nutriments", "categories_tags"]).columns == ["sodium_100g"]
+    nested = df.select("*", F.struct(F.lit(1.0).alias("a"), F.lit(None).cast("double").alias("b")).alias("s"))
+    assert flatten_struct(nested, "s").columns == ["sodium_100g", "nutriments", "a", "b"]
+
+
+def test_sorting_and_caps(spark):
+    df = spark.createDataFrame([(i % 4, float(i)) for i in range(20)], "g int, v double")
+    assert [r.v for r in sort_by(df, [F.col("v").desc()]).limit(3).collect()] == [19.0, 18.0, 17.0]
+    assert take_rows(df, None).count() == 20 and take_rows(df, 5).count() == 5
+    assert [r.v for r in take_rows(df, 2, [F.col("v").asc()]).collect()] == [0.0, 1.0]
+    top2 = top_per_group(df, by="g", order_by="v", keep=[], n=2).collect()
+    assert sorted((r.g, r.v) for r in top2) == sorted([(0, 16.0), (0, 12.0), (1, 17.0), (1, 13.0), (2, 18.0),
+                                                        (2, 14.0), (3, 19.0), (3, 15.0)])
