@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import pytest
 
-from larder.plans import analysis, barcodes, cleaning, export_files, extract, normalization, outliers, partitioning, profiling
+from larder.plans import (analysis, cleaning, export_files, extract, normalization, outliers, partitioning, profiling,
+                          variants)
 from oracle import assert_same_rows, assert_sorted_desc
 
 # name, report function, SQL, column the rows must be sorted on (descending)
@@ -55,7 +56,8 @@ REPORTS = [
     ("top_sodium_categories", analysis.top_sodium_categories, analysis.TOP_SODIUM_CATEGORIES_SQL, 1),
     ("product_calories", analysis.product_calories, analysis.PRODUCT_CALORIES_SQL, None),
     ("brand_trend_by_year", analysis.brand_trend_by_year, analysis.BRAND_TREND_BY_YEAR_SQL, None),
-    ("barcode_variants", barcodes.barcode_variants, barcodes.BARCODE_VARIANTS_SQL, None),
+    ("barcode_variants", variants.barcode_variants, variants.BARCODE_VARIANTS_SQL, None),
+    ("category_variants", variants.category_variants, variants.CATEGORY_VARIANTS_SQL, None),
 ]
 
 
