@@ -6,8 +6,10 @@ on a side branch, parse the JSON into sodium, sugars, fat and proteins,
 convert ``sodium_100g`` from milligrams to grams under a new name, drop the
 JSON and tag columns, and write multi-part CSV.
 
-The JSON is parsed by Spark's own reader with strict options; parsing happens
-after deduplication, so only survivors are parsed.
+The JSON is parsed by Spark's own reader with strict options, before the
+deduplication: the (name, category) shuffle then carries four doubles
+instead of the JSON text, and the survivor is chosen by the typed and parsed
+values, which fix every output value.
 """
 
 from __future__ import annotations
@@ -42,19 +44,20 @@ def with_nutrients(df: DataFrame, json_col: str = "nutriments") -> DataFrame:
 def normalized_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(normalized, cleaned)`` as lazy plans.
 
-    ``cleaned`` holds the cleaned rows with their nutrient JSON; survivors
-    are chosen as in the cleaning job (the JSON only breaks remaining ties).
+    ``cleaned`` holds the cleaned rows with their parsed nutrients; survivors
+    are chosen as in the cleaning job, the parsed nutrients breaking any
+    remaining ties.
     """
     wanted = NUTRITION_COLUMNS + ["nutriments"]
     kept = keep_columns(raw, wanted, skip_missing=True)
     typed = typed_products(drop_incomplete(kept, NUTRITION_KEYS))
-    order = [c for c in NUTRITION_COLUMNS if c not in NUTRITION_KEYS]
-    cleaned = dedupe(typed, NUTRITION_KEYS, order_by=order)
-    if "nutriments" in cleaned.columns:
-        parsed = with_nutrients(cleaned)
+    if "nutriments" in typed.columns:
+        parsed = with_nutrients(typed).drop("nutriments")
     else:
-        parsed = cleaned.select("*", *[F.lit(None).cast("double").alias(n) for n in NUTRIENT_FIELDS])
-    converted = parsed.withColumn("sodium_100g", rescale("sodium_100g", 1000.0))
+        parsed = typed.select("*", *[F.lit(None).cast("double").alias(n) for n in NUTRIENT_FIELDS])
+    order = [c for c in NUTRITION_COLUMNS if c not in NUTRITION_KEYS] + NUTRIENT_FIELDS
+    cleaned = dedupe(parsed, NUTRITION_KEYS, order_by=order)
+    converted = cleaned.withColumn("sodium_100g", rescale("sodium_100g", 1000.0))
     renamed = rename_columns(converted, {"sodium_100g": "sodium_g_per_100g"})
     trimmed = drop_columns(renamed, ["categories_tags", "nutriments"])
     return keep_columns(trimmed, NORMALIZED_COLUMNS, skip_missing=True), cleaned
@@ -115,16 +118,17 @@ _NUTRIENTS_SELECT = ", ".join(
 )
 
 NORMALIZE_NUTRIENTS_SQL = f"""WITH typed AS (
-  SELECT {sql.TYPED_NUTRITION_SELECT}, nutriments FROM food_products
+  SELECT {sql.TYPED_NUTRITION_SELECT}, {_NUTRIENTS_SELECT} FROM food_products
   WHERE product_name IS NOT NULL AND categories IS NOT NULL
 ),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY product_name, categories
-                               ORDER BY {sql.NUTRITION_ORDER}, nutriments ASC NULLS FIRST) AS rn
+                               ORDER BY {sql.NUTRITION_ORDER}, {sql.first_row_order(NUTRIENT_FIELDS)}) AS rn
   FROM typed
 )
 SELECT product_name, categories, packaging, brands, nutriscore_score, nutriscore_grade,
-       sodium_100g / 1000.0 AS sodium_g_per_100g, sugars_100g, fat_100g, proteins_100g, {_NUTRIENTS_SELECT}
+       sodium_100g / 1000.0 AS sodium_g_per_100g, sugars_100g, fat_100g, proteins_100g,
+       sodium, sugars, fat, proteins
 FROM ranked WHERE rn = 1"""
 
 PARSED_NUTRIENTS_SQL = f"SELECT code, nutriments, {_NUTRIENTS_SELECT} FROM food_products"

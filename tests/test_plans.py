@@ -88,3 +88,11 @@ def test_export_header_broadcast_is_checked(spark, tables):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert "SortMergeJoin" in text
+
+
+def test_normalization_shuffles_parsed_values_not_json(spark, tables):
+    from larder.plans.normalization import normalized_rows
+    rows, _ = normalized_rows(read_products(spark, tables))
+    text = plan(rows)
+    partial = next(line for line in text.splitlines() if "partial_min(struct(" in line)
+    assert "nutriments" not in partial and "sodium" in partial
