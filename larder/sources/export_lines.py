@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 
 from larder.functions.values import spark_type_name, typed_value
 
+# At most this many declared columns are read to the driver; a longer table
+# is not a schema and is refused.
+MAX_DECLARED_COLUMNS = 10_000
+
 # Files below this count have their header table broadcast to every task.
 # Each header row is a file name and a few dozen small integers.
 BROADCAST_MAX_FILES = 200_000
@@ -54,9 +58,13 @@ def read_column_types(column_types: DataFrame) -> list[DeclaredColumn]:
     """The declared export columns, in position order.
 
     This is schema metadata (one row per output column), needed while the
-    plan is built because it fixes the output columns.
+    plan is built because it fixes the output columns. At most
+    ``MAX_DECLARED_COLUMNS`` rows are fetched; more is an error.
     """
-    rows = column_types.select("column_name", "data_type", "required", "position").collect()
+    picked = column_types.select("column_name", "data_type", "required", "position")
+    rows = picked.limit(MAX_DECLARED_COLUMNS + 1).collect()
+    if len(rows) > MAX_DECLARED_COLUMNS:
+        raise ValueError(f"column types table has more than {MAX_DECLARED_COLUMNS} rows; it is not a schema")
     cols = [DeclaredColumn(r["column_name"], r["data_type"], bool(r["required"]), int(r["position"]))
             for r in rows]
     for c in cols:
