@@ -133,7 +133,8 @@ parsed AS (
   FROM split s JOIN usable u ON s.file_name = u.file_name
 )"""
 
-PARSE_EXPORT_LINES_SQL = f"WITH {_PARSED_CTE}\nSELECT * FROM parsed"
+PARSE_EXPORT_LINES_SQL = f"""WITH {_PARSED_CTE}
+SELECT file_name, line_no, {sql.product_select([n for n, _ in _DECLARED])} FROM parsed"""
 
 CLEAN_NUTRITION_FROM_LINES_SQL = f"""WITH {_PARSED_CTE},
 {sql.cleaned_rows_cte(source="parsed", typed_source=True)}

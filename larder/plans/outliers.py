@@ -99,7 +99,7 @@ _OUTLIER_ORDER = sql.first_row_order(
 
 REMOVE_OUTLIERS_SQL = f"""WITH {_OUTLIER_PARSED},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY product_name, code ORDER BY {_OUTLIER_ORDER}) AS rn FROM in_range)
-SELECT {", ".join(sql.PRODUCT_COLUMNS)}, sodium, sugars, fat, proteins FROM ranked WHERE rn = 1"""
+SELECT {sql.product_select()}, sodium, sugars, fat, proteins FROM ranked WHERE rn = 1"""
 
 OUTLIER_STAGE_COUNTS_SQL = f"""WITH {_OUTLIER_PARSED}
 SELECT CAST(1 AS INTEGER) AS step, 'raw' AS stage, count(*) AS row_count FROM food_products

@@ -148,9 +148,8 @@ def sanitized_category_labels(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # DuckDB SQL over the product table stating what the partition reports return.
-_PARTITIONED_SELECT = ", ".join(
-    f"{sql.label('categories')} AS categories" if c == "categories" else c for c in sql.PRODUCT_COLUMNS
-) + f", {sql.utc_year('created_datetime')} AS year"
+_PARTITIONED_SELECT = (sql.product_select(label_categories=True)
+                       + f", {sql.utc_year('created_datetime')} AS year")
 
 PARTITIONED_CATALOG_SQL = f"""WITH {sql.extract_survivors_cte()}
 SELECT {_PARTITIONED_SELECT} FROM survivors"""

@@ -44,6 +44,24 @@ def label(col: str) -> str:
             f"ELSE substring(regexp_replace({col}, '[^\\p{{L}}\\p{{N}}_ -]', '', 'g'), 1, 100) END)")
 
 
+def utc_wall_clock(col: str) -> str:
+    """A TIMESTAMPTZ as the plain TIMESTAMP of its UTC wall clock."""
+    return f"timezone('UTC', {col})"
+
+
+def product_select(columns: Sequence[str] | None = None, label_categories: bool = False) -> str:
+    """Select list of product columns, the creation time as UTC wall clock."""
+    out = []
+    for c in columns or PRODUCT_COLUMNS:
+        if c == "created_datetime":
+            out.append(f"{utc_wall_clock(c)} AS {c}")
+        elif c == "categories" and label_categories:
+            out.append(f"{label(c)} AS {c}")
+        else:
+            out.append(c)
+    return ", ".join(out)
+
+
 def utc_year(col: str) -> str:
     """UTC calendar year of a TIMESTAMPTZ as INTEGER."""
     return f"CAST(year(timezone('UTC', {col})) AS INTEGER)"
