@@ -19,6 +19,19 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def tables(data_root):
+    """``tables(scale)``: the folder of one table set; the test is skipped if it is absent."""
+
+    def folder(scale: str) -> str:
+        path = os.path.join(data_root, scale)
+        if not os.path.isdir(path):
+            pytest.skip(f"no {scale} tables under TEST_DATA_DIR")
+        return path
+
+    return folder
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     builder = (

@@ -14,16 +14,16 @@ def as_set(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_cleaning_job_records_its_reports(spark, data_root, out_dir):
-    tables = f"{data_root}/odd"
+def test_cleaning_job_records_its_reports(spark, tables, out_dir):
+    tables = tables("odd")
     run = cleaning.run_cleaning(spark, read_products(spark, tables), out_dir)
     assert as_set(run.stage_counts) == as_set(cleaning.clean_stage_counts(spark, tables))
     assert as_set(run.category_counts) == as_set(cleaning.clean_category_counts(spark, tables))
     assert sorted(os.listdir(out_dir)) == ["category_counts", "nutrition", "stage_counts"]
 
 
-def test_extract_job_records_its_reports(spark, data_root, out_dir):
-    tables = f"{data_root}/odd"
+def test_extract_job_records_its_reports(spark, tables, out_dir):
+    tables = tables("odd")
     run = extract.run_extract(spark, read_products(spark, tables), out_dir)
     assert as_set(run.stage_counts) == as_set(extract.extract_stage_counts(spark, tables))
     counts = {r.stage: r.row_count for r in run.stage_counts.collect()}
@@ -31,16 +31,16 @@ def test_extract_job_records_its_reports(spark, data_root, out_dir):
     assert run.raw_json.count() == counts["raw"]
 
 
-def test_normalization_job_records_its_reports(spark, data_root, out_dir):
-    tables = f"{data_root}/odd"
+def test_normalization_job_records_its_reports(spark, tables, out_dir):
+    tables = tables("odd")
     run = normalization.run_normalization(spark, read_products(spark, tables), out_dir)
     assert as_set(run.raw_category_counts) == as_set(normalization.raw_category_counts(spark, tables))
     assert as_set(run.clean_category_counts) == as_set(cleaning.clean_category_counts(spark, tables))
     assert run.normalized.count() == sum(r["count"] for r in run.clean_category_counts.collect())
 
 
-def test_outlier_job_records_its_reports(spark, data_root, out_dir):
-    tables = f"{data_root}/odd"
+def test_outlier_job_records_its_reports(spark, tables, out_dir):
+    tables = tables("odd")
     run = outliers.run_outliers(spark, read_products(spark, tables), out_dir)
     counts = [r.row_count for r in run.stage_counts.orderBy("step").collect()]
     assert counts == sorted(counts, reverse=True) and counts[-1] == run.rows.count()

@@ -63,8 +63,8 @@ REPORTS = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,report,sql,sorted_on", REPORTS, ids=[r[0] for r in REPORTS])
-def test_report_matches_sql(spark, data_root, scale, name, report, sql, sorted_on):
-    tables = f"{data_root}/{scale}"
-    got = assert_same_rows(report(spark, tables), tables, sql)
+def test_report_matches_sql(spark, tables, scale, name, report, sql, sorted_on):
+    folder = tables(scale)
+    got = assert_same_rows(report(spark, folder), folder, sql)
     if sorted_on is not None:
         assert_sorted_desc([r[sorted_on] for r in got])

@@ -31,8 +31,8 @@ def test_csv_round_trip_is_lossless(spark, out_dir):
     assert read_csv(spark, out_dir, df.schema).count() == 2
 
 
-def test_cleaning_job_hands_off_exactly(spark, data_root, out_dir):
-    raw = read_products(spark, f"{data_root}/odd")
+def test_cleaning_job_hands_off_exactly(spark, tables, out_dir):
+    raw = read_products(spark, tables("odd"))
     run = run_cleaning(spark, raw, out_dir)
     assert len([f for f in os.listdir(f"{out_dir}/nutrition") if f.startswith("part-")]) == 1
     written = sorted(map(tuple, run.cleaned.collect()), key=repr)
@@ -55,8 +55,8 @@ def test_json_round_trip(spark, out_dir):
     assert all("s" not in o for o in texts if o["n"] == 3)
 
 
-def test_raw_rows_json_decodes_to_the_stored_rows(spark, data_root):
-    tables = f"{data_root}/odd"
+def test_raw_rows_json_decodes_to_the_stored_rows(spark, tables):
+    tables = tables("odd")
     dumped = extract.raw_rows_json(spark, tables).collect()
     raw = read_products(spark, tables)
     stored = raw.collect()
@@ -84,16 +84,16 @@ def test_raw_rows_json_decodes_to_the_stored_rows(spark, data_root):
     assert sorted(as_key(from_json(r.json)) for r in dumped) == sorted(as_key(from_row(r)) for r in stored)
 
 
-def test_extract_sample_is_a_subset(spark, data_root):
-    tables = f"{data_root}/sf0.01"
+def test_extract_sample_is_a_subset(spark, tables):
+    tables = tables("sf0.01")
     sample = [tuple(r) for r in extract.extract_sample(spark, tables).collect()]
     whole = {tuple(r) for r in extract.extract_rows(read_products(spark, tables)).collect()}
     assert len(sample) == min(150, len(whole)) and len(set(sample)) == len(sample)
     assert set(sample) <= whole
 
 
-def test_partition_folders_read_back(spark, data_root, out_dir):
-    raw = read_products(spark, f"{data_root}/sf0.001")
+def test_partition_folders_read_back(spark, tables, out_dir):
+    raw = read_products(spark, tables("sf0.001"))
     run = partitioning.run_partitioning(spark, raw, out_dir)
     back = run.read(spark)
     assert dict(back.dtypes)["categories"] == "string" and dict(back.dtypes)["year"] == "int"

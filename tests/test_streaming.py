@@ -8,8 +8,8 @@ from larder.sources.export_lines import parse_export, read_column_types
 from larder.streaming import EXPORT_LINES_SCHEMA, start_export_parsing
 
 
-def test_stream_matches_batch(spark, data_root, out_dir):
-    tables = f"{data_root}/sf0.01"
+def test_stream_matches_batch(spark, tables, out_dir):
+    tables = tables("sf0.01")
     lines = spark.read.parquet(f"{tables}/export_lines.parquet")
     declared = read_column_types(spark.read.parquet(f"{tables}/column_types.parquet"))
     source = os.path.join(out_dir, "incoming")
