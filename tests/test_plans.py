@@ -96,3 +96,11 @@ def test_normalization_shuffles_parsed_values_not_json(spark, smallest):
     text = plan(rows)
     partial = next(line for line in text.splitlines() if "partial_min(struct(" in line)
     assert "nutriments" not in partial and "sodium" in partial
+
+
+def test_top_n_per_group_limits_before_the_shuffle(spark):
+    from larder.operators import top_per_group
+    df = spark.range(1000).selectExpr("id % 7 AS g", "CAST(id AS DOUBLE) AS v", "CAST(id AS STRING) AS name")
+    text = plan(top_per_group(df, by="g", order_by="v", keep=["name"], n=3))
+    partial = text.index("WindowGroupLimit [g")
+    assert "Partial" in text[partial:] and text.index("Exchange hashpartitioning(g") < text.rindex("Partial")
