@@ -47,15 +47,16 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int = 10) -> DataFrame:
     return df.orderBy(*order_by).limit(int(k))
 
 
-def value_counts(df: DataFrame, col: str, count_name: str = "count", dropna: bool = False) -> DataFrame:
-    """Rows per distinct value of ``col``, most frequent first.
+def value_counts(df: DataFrame, col: str, count_name: str = "count", dropna: bool = False,
+                 sort: bool = True) -> DataFrame:
+    """Rows per distinct value of ``col``, most frequent first when ``sort``.
 
     Values compare exactly as whole strings; null is a group of its own
     unless ``dropna``.
     """
     src = df.filter(column(col).isNotNull()) if dropna else df
     counts = src.groupBy(column(col)).agg(F.count(F.lit(1)).alias(count_name))
-    return counts.orderBy(F.col(quoted(count_name)).desc())
+    return counts.orderBy(F.col(quoted(count_name)).desc()) if sort else counts
 
 
 def brand_counts(df: DataFrame, col: str = "brands") -> DataFrame:

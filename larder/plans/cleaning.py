@@ -57,9 +57,14 @@ def cleaning_stage_counts(raw: DataFrame) -> DataFrame:
     return stage_table(totals, [("raw", "raw"), ("complete", "complete"), ("deduplicated", "deduplicated")])
 
 
-def category_counts(cleaned: DataFrame) -> DataFrame:
-    """``(categories, count)`` over the cleaned rows, most frequent first."""
-    return value_counts(cleaned, "categories")
+def most_frequent_first() -> list:
+    """Order of a ``(value, count)`` report: highest count first."""
+    return [F.col("count").desc()]
+
+
+def category_counts(cleaned: DataFrame, sort: bool = True) -> DataFrame:
+    """``(categories, count)`` over the cleaned rows, most frequent first when ``sort``."""
+    return value_counts(cleaned, "categories", sort=sort)
 
 
 @dataclass(frozen=True)
@@ -84,8 +89,9 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, path: str, single_file: bo
     rows = clean_rows(raw)
     write_csv(rows, f"{path}/nutrition", single_file=single_file)
     written = read_csv(spark, f"{path}/nutrition", rows.schema)
-    counts = record_report(spark, cleaning_stage_counts(raw), f"{path}/stage_counts")
-    categories = record_report(spark, category_counts(rows), f"{path}/category_counts")
+    counts = record_report(spark, cleaning_stage_counts(raw), f"{path}/stage_counts", [F.col("step")])
+    categories = record_report(spark, category_counts(rows, sort=False), f"{path}/category_counts",
+                               most_frequent_first())
     return CleaningRun(path, written, counts, categories)
 
 

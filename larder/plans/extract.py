@@ -114,7 +114,7 @@ def run_extract(spark: SparkSession, raw: DataFrame, path: str, raw_dump: bool =
     rows = take_rows(extract_rows(raw), max_output)
     write_json(rows, f"{path}/extract")
     written = read_json(spark, f"{path}/extract", EXTRACT_SCHEMA)
-    counts = record_report(spark, extract_stage_counts_of(raw, max_output), f"{path}/stage_counts")
+    counts = record_report(spark, extract_stage_counts_of(raw, max_output), f"{path}/stage_counts", [F.col("step")])
     return ExtractRun(path, written, raw_json, counts)
 
 

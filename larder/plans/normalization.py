@@ -25,7 +25,7 @@ from larder.operators.columns import drop_columns, flatten_struct, keep_columns,
 from larder.operators.reports import top_k, value_counts
 from larder.plans import sql_text as sql
 from larder.plans.catalog import NUTRITION_COLUMNS, NUTRITION_KEYS, read_products, typed_products
-from larder.plans.cleaning import category_counts
+from larder.plans.cleaning import category_counts, most_frequent_first
 from larder.sources.files import job_output_dir, read_csv, record_report, write_csv
 
 NORMALIZED_COLUMNS = [
@@ -81,9 +81,11 @@ def run_normalization(spark: SparkSession, raw: DataFrame, path: str) -> Normali
     (a side branch of the same plan), and ``path/normalized`` receives the
     normalised rows as multi-part CSV with a header.
     """
-    raw_counts = record_report(spark, value_counts(raw, "categories"), f"{path}/raw_category_counts")
+    raw_counts = record_report(spark, value_counts(raw, "categories", sort=False), f"{path}/raw_category_counts",
+                               most_frequent_first())
     rows, cleaned = normalized_rows(raw)
-    clean_counts = record_report(spark, category_counts(cleaned), f"{path}/clean_category_counts")
+    clean_counts = record_report(spark, category_counts(cleaned, sort=False), f"{path}/clean_category_counts",
+                                 most_frequent_first())
     write_csv(rows, f"{path}/normalized")
     written = read_csv(spark, f"{path}/normalized", rows.schema)
     return NormalizationRun(path, written, raw_counts, clean_counts)

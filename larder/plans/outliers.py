@@ -70,7 +70,7 @@ def run_outliers(spark: SparkSession, raw: DataFrame, path: str) -> OutlierRun:
     """
     rows = outlier_rows(raw)
     write_parquet(rows, f"{path}/listings")
-    counts = record_report(spark, outlier_stage_counts_of(raw), f"{path}/stage_counts")
+    counts = record_report(spark, outlier_stage_counts_of(raw), f"{path}/stage_counts", [F.col("step")])
     return OutlierRun(path, read_parquet(spark, f"{path}/listings").select(*rows.columns), counts)
 
 

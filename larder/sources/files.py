@@ -136,14 +136,16 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> Dat
     return spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
-def record_report(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def record_report(spark: SparkSession, df: DataFrame, path: str, order_by: Sequence | None = None) -> DataFrame:
     """Write a small report as JSON Lines at ``path`` and return it read back.
 
-    The report is computed once, by the write; what is returned is the
-    recorded copy, so later use does not recompute it.
+    The report is computed once, by the write, and written unsorted (a global
+    sort would cost a sampling pass and a shuffle); ``order_by`` is applied to
+    the recorded copy that is returned, so later use does not recompute it.
     """
     write_json(df, path)
-    return read_json(spark, path, df.schema)
+    back = read_json(spark, path, df.schema)
+    return back.orderBy(*order_by) if order_by else back
 
 
 def read_json_text(spark: SparkSession, path: str, name: str = "json") -> DataFrame:
