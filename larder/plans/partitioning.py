@@ -5,9 +5,9 @@ exist (before any work), add the UTC creation year, keep complete rows, keep
 one row per barcode, turn categories into folder-safe labels, and write
 Snappy Parquet in folders ``categories=<label>/year=<year>``.
 
-Writing range-partitions rows on (label, year, code): barcodes are unique
-after deduplication, so a label that holds a large share of the rows is
-split over several writer tasks instead of landing on one. Reading one label and year back lists and
+Writing rebalances rows on (label, year): each folder is written as one
+file, and adaptive execution splits a folder that holds a large share of the
+rows over several writer tasks instead of leaving it to one. Reading one label and year back lists and
 reads only that folder.
 """
 
@@ -97,7 +97,7 @@ class PartitionRun:
 def run_partitioning(spark: SparkSession, raw: DataFrame, path: str) -> PartitionRun:
     """Write the partitioned catalogue at ``path``, replacing earlier output."""
     rows = partitioned_rows(raw)
-    write_parquet(rows, path, partition_by=PARTITION_COLUMNS, compression="snappy", spread_by=["code"])
+    write_parquet(rows, path, partition_by=PARTITION_COLUMNS, compression="snappy")
     return PartitionRun(path, rows.schema, rows)
 
 

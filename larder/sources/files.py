@@ -154,23 +154,16 @@ def read_json_text(spark: SparkSession, path: str, name: str = "json") -> DataFr
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
-                  compression: str = "snappy", spread_by: Sequence[str] | None = None) -> str:
+                  compression: str = "snappy") -> str:
     """Write Parquet, replacing earlier output, optionally in folders by columns.
 
-    For partitioned output the rows are range-partitioned on the folder
-    columns followed by ``spread_by``, into as many tasks as the session's
-    shuffle partitions. Each task then writes a contiguous run of folders,
-    so a folder gets one file (two at a range boundary) instead of one per
-    task, and a folder holding a large share of the rows is split across
-    several tasks by the ``spread_by`` values. The explicit task count keeps
-    adaptive execution from folding all writers into one task when the data
-    is small but the folders are many.
+    For partitioned output the rows are rebalanced on the folder columns
+    first (Spark's REBALANCE): each folder's rows meet in one task, so a
+    folder gets one file, while adaptive execution splits a folder that holds
+    a large share of the rows over several tasks and merges small ones. No
+    sampling pass is needed, unlike range partitioning.
     """
-    writer_df = df
-    if partition_by:
-        tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        keys = [*partition_by, *(spread_by or [])]
-        writer_df = df.repartitionByRange(tasks, *[column(k) for k in keys])
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite").option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
