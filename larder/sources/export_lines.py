@@ -134,7 +134,14 @@ def split_fields(line: Column) -> Column:
     the rest of the line and loses its opening quote.
     """
     tokens = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    return F.transform(tokens, _unquote)
+    # An unclosed field runs to the end of the line; when its text ends with
+    # a tab, the pattern also matches an empty field after it, which is not one.
+    n = F.size(tokens)
+    before_last = F.get(tokens, n - F.lit(2))
+    unclosed = before_last.startswith(F.lit('"')) & ~((F.length(before_last) >= 2) & before_last.endswith(F.lit('"')))
+    spurious = (n >= 2) & (F.get(tokens, n - F.lit(1)) == F.lit("")) & unclosed
+    fields = F.when(spurious, F.slice(tokens, F.lit(1), n - F.lit(1))).otherwise(tokens)
+    return F.transform(fields, _unquote)
 
 
 def _unquote(t: Column) -> Column:

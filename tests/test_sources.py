@@ -175,7 +175,8 @@ EXPORT_FILES = {
               "5\tMilk\tE\t1,5\tn/a\t2020-01-02T03:04:05Z\textra\tfields\r",
               "5\tMilk\tE\t1,5\tn/a\t2020-01-02T03:04:05Z\textra\tfields\r",
               "\t\t\t\t\t",
-              "6\t\"\"\tF\t\"9\"junk\t1"],
+              "6\t\"\"\tF\t\"9\"junk\t1",
+              "7\tG\t\"open\tto the end\t"],
     "b.tsv": [" product name \tcode\tenergy-kcal_100g\tsodium.100g",
               "Bread\t10\t250\t0.5",
               "\"quoted name\"\t11\t\t"],
@@ -223,6 +224,8 @@ def test_parse_export_matches_a_character_walk(spark, export_lines):
     assert got[("a.tsv", 7)].sodium_100g is None and got[("a.tsv", 7)].nutriscore_score is None
     assert got[("a.tsv", 9)].code is None
     assert got[("a.tsv", 10)].product_name is None and got[("a.tsv", 10)].sodium_100g == 9.0
+    assert got[("a.tsv", 11)].sodium_100g is None and got[("a.tsv", 11)].nutriscore_score is None
+    assert got[("a.tsv", 11)].brands == "open\tto the end\t"
     assert got[("b.tsv", 2)].product_name == "Bread" and got[("b.tsv", 2)].code == "10"
     assert got[("b.tsv", 2)].sodium_100g == 0.5 and got[("b.tsv", 2)].brands is None
     assert got[("b.tsv", 3)].product_name == "quoted name"
