@@ -240,3 +240,17 @@ def test_export_header_report(spark, export_lines):
     assert names[("c.tsv", 2)].collides and names[("c.tsv", 3)].collides and not names[("c.tsv", 1)].collides
     missing = sorted(tuple(r) for r in missing_required(export_lines, DECLARED).collect())
     assert missing == [("b.tsv", "brands"), ("c.tsv", "brands")]
+
+
+def test_declared_columns_are_bounded(spark, monkeypatch):
+    from larder.sources import export_lines
+    types = spark.createDataFrame([(f"c{i}", "string", False, i) for i in range(1, 4)],
+                                  "column_name string, data_type string, required boolean, position int")
+    assert [c.name for c in export_lines.read_column_types(types)] == ["c1", "c2", "c3"]
+    monkeypatch.setattr(export_lines, "MAX_DECLARED_COLUMNS", 2)
+    with pytest.raises(ValueError, match="not a schema"):
+        export_lines.read_column_types(types)
+    bad = spark.createDataFrame([("c", "blob", False, 1)], types.schema)
+    monkeypatch.setattr(export_lines, "MAX_DECLARED_COLUMNS", 10)
+    with pytest.raises(ValueError, match="unsupported declared type"):
+        export_lines.read_column_types(bad)
