@@ -96,7 +96,7 @@ def test_drop_incomplete_keeps_blank_and_drops_nan(spark):
     assert sorted(r.name for r in drop_incomplete(df, ["name", "v"]).collect()) == ["", "  "]
 
 
-def test_dedupe_matches_a_plain_python_reference(spark):
+def test_dedupe_matches_a_plain_python_choice(spark):
     rows = [("a", 1, "x"), ("a", 0, "y"), ("a", None, "z"), (None, 5, "p"), (None, 2, "q"), ("b", 3, None),
             ("b", 3, "r"), ("A", 9, "s"), ("a ", 4, "t"), ("a", 0, "y")]
     df = spark.createDataFrame(rows, "k string, n int, t string")

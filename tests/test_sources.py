@@ -129,7 +129,7 @@ def test_read_delimited_tsv(spark, out_dir):
 
 # --- export lines -----------------------------------------------------------
 
-def reference_fields(line: str) -> list[str | None]:
+def walked_fields(line: str) -> list[str | None]:
     """Split one data line by walking its characters (independent of the library)."""
     fields, i, n = [], 0, len(line)
     while True:
@@ -203,7 +203,7 @@ def expected_export_rows():
             text = text.removesuffix("\r")
             if text == "":
                 continue
-            fields = reference_fields(text)
+            fields = walked_fields(text)
             value = {h: (fields[i] if i < len(fields) else None) for i, h in enumerate(header)}
             out.append((name, no, *[value.get(c.name) for c in DECLARED]))
     return out

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from larder.sources.export_lines import split_fields
-from test_sources import reference_fields
+from test_sources import walked_fields
 
 PIECES = st.sampled_from(["\t", '"', "a", "b c", "{", "}", ":", "12", "é", "\r", " ", "'", "\\"])
 LINES = st.lists(st.lists(PIECES, max_size=14).map("".join), min_size=1, max_size=60)
@@ -19,4 +19,4 @@ def test_split_fields_matches_character_walk(spark, lines):
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
     got = {r.i: list(r.f) for r in df.select("i", split_fields(F.col("line")).alias("f")).collect()}
     for i, line in enumerate(lines):
-        assert got[i] == reference_fields(line), repr(line)
+        assert got[i] == walked_fields(line), repr(line)
