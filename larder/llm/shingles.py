@@ -70,4 +70,5 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     with np.errstate(over="ignore"):
         for i in range(span):
             total = total * np.uint64(_WORD_BASE) + values[i:len(values) - span + 1 + i]
-    return np.unique(mixed(total))
+    hashes = np.sort(mixed(total))
+    return hashes[np.concatenate([[True], hashes[1:] != hashes[:-1]])]

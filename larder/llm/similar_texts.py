@@ -35,6 +35,8 @@ FREQUENT = 50
 BITMAP_BITS = 1 << 23
 # Shingles counted together before rare ones are forgotten.
 COUNTED_SHINGLES = 4_000_000
+# Texts cut into fragments at once.
+CUT_TEXTS = 500
 # Pairs are broadcast up to this number (about 100 MB), and joined by a shuffle beyond it.
 BROADCAST_PAIRS = 2_000_000
 
@@ -91,23 +93,21 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     apart by 32 more.
     """
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
+    compared = ends.select("id").distinct()
     if pairs.count() <= BROADCAST_PAIRS:
-        ends = F.broadcast(ends)
+        ends, compared = F.broadcast(ends), F.broadcast(compared)
     bits = np.uint64(64 - FRAGMENTS.bit_length() + 1)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, parts = None, []
         for batch in batches:
-            rows = []
-            for a, b, node, text in batch.itertuples(index=False, name=None):
-                if last != (node, text):
+            for at in range(0, len(batch), CUT_TEXTS):
+                rows = []
+                for node, text in batch.iloc[at:at + CUT_TEXTS].itertuples(index=False, name=None):
                     shingles = shingle_set(text)
-                    at = np.searchsorted(shingles >> bits, np.arange(FRAGMENTS + 1, dtype=np.uint64))
+                    begins = np.searchsorted(shingles >> bits, np.arange(FRAGMENTS + 1, dtype=np.uint64))
                     small = (shingles >> (bits - np.uint64(32))).astype(np.uint32)
-                    parts = [small[i:j].tobytes() for i, j in zip(at, at[1:])]
-                    last = node, text
-                rows += [(a, b, i, node, part) for i, part in enumerate(parts) if part]
-            yield pd.DataFrame(rows, columns=["a", "b", "fragment", "id", "part"])
+                    rows += [(node, i, small[x:y].tobytes()) for i, (x, y) in enumerate(zip(begins, begins[1:])) if x < y]
+                yield pd.DataFrame(rows, columns=["id", "fragment", "part"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before, part_before = None, b""
@@ -121,8 +121,8 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["a", "b", "shared"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    parts = texts.join(ends, "id").select("a", "b", "id", "content")
-    parts = parts.mapInPandas(cut, f"a {kind}, b {kind}, fragment int, id {kind}, part binary")
+    parts = texts.join(compared, "id").select("id", "content").mapInPandas(cut, f"id {kind}, fragment int, part binary")
+    parts = parts.join(ends, "id").select("a", "b", "fragment", "id", "part")
     parts = parts.repartition("a", "b", "fragment").sortWithinPartitions("a", "b", "fragment", "id")
     return parts.mapInPandas(count, f"a {kind}, b {kind}, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
