@@ -28,13 +28,16 @@ from larder.llm.shingles import shingle_set
 from larder.sources.files import read_table
 
 SIMILARITY_PERCENT = 75
-FRAGMENTS = 8
+FRAGMENTS = 16
+# Sets with little in common in this many fragments can't reach the similarity in the others.
+FIRST_FRAGMENTS = 3
 # Shingles that occur in more documents than this go last in the global order. They are marked in a bitmap of
 # fixed size; any shingle marked by mistake only moves back too, in every document alike.
-FREQUENT = 50
+FREQUENT = 10
 BITMAP_BITS = 1 << 23
 # Shingles counted together before rare ones are forgotten.
 COUNTED_SHINGLES = 4_000_000
+COUNTS = ("shared", "of_a", "of_b")
 # Texts cut into fragments at once.
 CUT_TEXTS = 500
 # Pairs are broadcast up to this number (about 100 MB), and joined by a shuffle beyond it.
@@ -49,8 +52,10 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
     """Bitmap of the shingles that occur often, from all ``texts`` (columns ``id, content``)."""
 
     def count(sets: list[np.ndarray]) -> pd.DataFrame:
-        places, counts = np.unique(_place(np.concatenate([*sets, np.empty(0, np.uint64)])), return_counts=True)
-        return pd.DataFrame({"place": places[counts > 1].astype(np.int64), "n": counts[counts > 1]})
+        hashes = np.sort(np.concatenate([*sets, np.empty(0, np.uint64)]))
+        begins = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.empty(0, int)
+        counts = np.diff(np.append(begins, len(hashes)))
+        return pd.DataFrame({"shingle": hashes[begins[counts > 1]].view(np.int64), "n": counts[counts > 1]})
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sets, size = [], 0
@@ -63,8 +68,9 @@ def frequent_shingles(texts: DataFrame) -> np.ndarray:
                     sets, size = [], 0
         yield count(sets)
 
-    found = texts.select("content").mapInPandas(counts, "place long, n long")
-    found = found.groupBy("place").agg(F.sum("n").alias("n")).where(F.col("n") > FREQUENT)
+    found = texts.select("content").mapInPandas(counts, "shingle long, n long")
+    found = found.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > FREQUENT)
+    found = found.select(F.col("shingle").bitwiseAND(BITMAP_BITS - 1).alias("place"))
     # One row per 64 bits of the bitmap at most.
     words = found.groupBy(F.shiftright("place", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits")).toPandas()
@@ -86,11 +92,12 @@ def _similar(a: Column | str, b: Column | str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def shared_shingles(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``pairs`` (columns ``a, b``) with the number of shingles that both texts have.
+def shared_shingles(texts: DataFrame, pairs: DataFrame, fragments: range) -> DataFrame:
+    """For ``pairs`` (columns ``a, b``) how many shingles of some fragments both texts have, and how many either has.
 
-    Within a fragment, which fixes three bits of each hash, shingles are told
-    apart by 32 more.
+    Returns ``a, b, shared, of_a, of_b``; fragments in which one text has none
+    don't count. Within a fragment, which fixes four bits of each hash, shingles
+    are told apart by 32 more.
     """
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
     compared = ends.select("id").distinct()
@@ -106,7 +113,7 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame) -> DataFrame:
                     shingles = shingle_set(text)
                     begins = np.searchsorted(shingles >> bits, np.arange(FRAGMENTS + 1, dtype=np.uint64))
                     small = (shingles >> (bits - np.uint64(32))).astype(np.uint32)
-                    rows += [(node, i, small[x:y].tobytes()) for i, (x, y) in enumerate(zip(begins, begins[1:])) if x < y]
+                    rows += [(node, i, small[x:y].tobytes()) for i, (x, y) in enumerate(zip(begins, begins[1:])) if x < y and i in fragments]
                 yield pd.DataFrame(rows, columns=["id", "fragment", "part"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -115,22 +122,31 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             rows = []
             for a, b, fragment, node, part in batch.itertuples(index=False, name=None):
                 if before == (a, b, fragment, a) and node == b:
-                    both = np.intersect1d(np.frombuffer(part_before, np.uint32), np.frombuffer(part, np.uint32))
-                    rows.append((a, b, len(both)))
+                    sets = np.frombuffer(part_before, np.uint32), np.frombuffer(part, np.uint32)
+                    rows.append((a, b, len(np.intersect1d(*sets)), *map(len, sets)))
                 before, part_before = (a, b, fragment, node), part
-            yield pd.DataFrame(rows, columns=["a", "b", "shared"])
+            yield pd.DataFrame(rows, columns=["a", "b", *COUNTS])
 
     kind = texts.schema["id"].dataType.simpleString()
     parts = texts.join(compared, "id").select("id", "content").mapInPandas(cut, f"id {kind}, fragment int, part binary")
     parts = parts.join(ends, "id").select("a", "b", "fragment", "id", "part")
     parts = parts.repartition("a", "b", "fragment").sortWithinPartitions("a", "b", "fragment", "id")
-    return parts.mapInPandas(count, f"a {kind}, b {kind}, shared long").groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+    counts = parts.mapInPandas(count, f"a {kind}, b {kind}, shared long, of_a long, of_b long")
+    return counts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in COUNTS])
 
 
 def _links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (columns ``a, b, size_a, size_b``) that are similar."""
-    union = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return shared_shingles(texts, pairs).join(pairs, ["a", "b"]).where(100 * F.col("shared") >= percent * union).select("a", "b")
+
+    def similar(shared: Column) -> Column:
+        return 100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)
+
+    counted = pairs.join(shared_shingles(texts, pairs, range(FIRST_FRAGMENTS)), ["a", "b"], "left").fillna(0, list(COUNTS))
+    most = F.col("shared") + F.least(F.col("size_a") - F.col("of_a"), F.col("size_b") - F.col("of_b"))
+    possible = written(counted.where(similar(most)).select("a", "b", "size_a", "size_b", F.col("shared").alias("before")))
+    others = shared_shingles(texts, possible, range(FIRST_FRAGMENTS, FRAGMENTS)).select("a", "b", "shared")
+    total = F.col("before") + F.coalesce("shared", F.lit(0))
+    return possible.join(others, ["a", "b"], "left").where(similar(total)).select("a", "b")
 
 
 def _groups(places: DataFrame) -> DataFrame:
