@@ -40,8 +40,8 @@ COUNTED_SHINGLES = 4_000_000
 COUNTS = ("shared", "of_a", "of_b")
 # Texts cut into fragments at once.
 CUT_TEXTS = 500
-# Pairs are broadcast up to this number (about 100 MB), and joined by a shuffle beyond it.
-BROADCAST_PAIRS = 2_000_000
+# Pairs are broadcast up to this number (about 25 MB), and joined by a shuffle beyond it.
+BROADCAST_PAIRS = 500_000
 
 
 def _place(hashes: np.ndarray) -> np.ndarray:
