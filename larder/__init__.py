@@ -10,7 +10,6 @@ Sub-packages:
   partitioned Parquet, and raw export lines.
 * ``plans``      The jobs, composed from the operators, and one function per
   report taking ``(spark, tables_dir)``.
-* ``streaming``  Incremental parsing of export lines as they arrive.
 """
 
 __version__ = "0.1.0"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.columns import as_column
+from larder.functions.values import finite
 
 # The four nutrient keys read from the JSON object, with their types.
 NUTRIENT_SCHEMA = T.StructType(
@@ -55,15 +56,32 @@ def rescale(col: Column | str, divisor: float = 1000.0) -> Column:
     return as_column(col) / F.lit(float(divisor))
 
 
+# The object is read as the first of two array elements: text behind it would stop the second from being read.
+_GUARDED_SCHEMA = T.ArrayType(T.StructType([*NUTRIENT_SCHEMA.fields, T.StructField("end", T.IntegerType())]))
+
+
+def nutrient_elements(col: Column | str) -> Column:
+    """Nutrient JSON text as parsed array elements, for :func:`checked_nutrients`."""
+    c = as_column(col)
+    guarded = F.when(c.rlike(_OBJECT_SHAPE), F.concat(F.lit("["), c, F.lit(',{"end":1}]')))
+    return F.from_json(guarded, _GUARDED_SCHEMA, STRICT_JSON_OPTIONS)
+
+
+def checked_nutrients(elements: Column | str) -> Column:
+    """``struct<sodium, sugars, fat, proteins>`` of a text that holds one object and nothing else; else null fields."""
+    e = as_column(elements)
+    whole = (F.size(e) == 2) & (F.get(e, F.lit(1))["end"] == 1)
+    first = F.get(e, F.lit(0))
+    return F.struct(*[F.when(whole, finite(first[n])).alias(n) for n in NUTRIENT_FIELDS])
+
+
 def parse_nutrients(col: Column | str) -> Column:
     """Parse nutrient JSON text into ``struct<sodium, sugars, fat, proteins>``.
 
     Only the exact lower-case keys of a strict JSON object count. Invalid or
-    truncated text, single quotes, non-objects, other-case keys, JSON null and
-    quoted numbers all give null fields; other keys are ignored. The struct
-    itself is never null, so its fields can be selected directly.
+    truncated text, text behind the object, single quotes, non-objects,
+    other-case keys, JSON null, quoted numbers and numbers too large for a
+    double all give null fields; other keys are ignored. The struct itself is
+    never null, so its fields can be selected directly.
     """
-    c = as_column(col)
-    parsed = F.from_json(c, NUTRIENT_SCHEMA, STRICT_JSON_OPTIONS)
-    empty = F.struct(*[F.lit(None).cast("double").alias(n) for n in NUTRIENT_FIELDS])
-    return F.when(c.rlike(_OBJECT_SHAPE) & parsed.isNotNull(), parsed).otherwise(empty)
+    return checked_nutrients(nutrient_elements(col))

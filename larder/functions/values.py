@@ -13,32 +13,40 @@ Spark's own casts are too lenient to use alone: ``CAST('NaN' AS DOUBLE)`` and
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from larder.functions.columns import as_column
 
 # A decimal number with optional sign, fraction and exponent, padded by spaces.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # An integer: optional sign and digits, padded by spaces.
-INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 # An ISO-8601 date and time that names its zone ('Z' or an offset).
 ISO_TIMESTAMP_TEXT = (
     r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?) *$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?) *\z"
 )
 
 
+def finite(value: Column) -> Column:
+    """A double as it is; null instead of an infinite one or NaN."""
+    return F.when(F.abs(value) <= F.lit(sys.float_info.max), value)
+
+
 def parse_decimal(col: Column | str) -> Column:
     """Read decimal text as a double; anything but a plain number is null.
 
     Exponent form ('1.5e-02') and surrounding spaces are accepted. 'NaN',
-    'n/a', '-', decimal commas and empty text give null.
+    'n/a', '-', decimal commas and empty text give null, and so does a number
+    too large for a double.
     """
     c = as_column(col)
-    return F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast("double"))
+    return finite(F.when(c.rlike(DECIMAL_TEXT), F.trim(c).try_cast("double")))
 
 
 def parse_integer(col: Column | str) -> Column:

@@ -60,7 +60,7 @@ def extract_rows(raw: DataFrame) -> DataFrame:
     return keep_columns(active_products(survivors, retired=RETIRED_STATE), EXTRACT_COLUMNS)
 
 
-def extract_stage_counts_of(raw: DataFrame, max_output: int | None = None) -> DataFrame:
+def extract_stage_counts_of(raw: DataFrame) -> DataFrame:
     """``(step, stage, row_count)`` for raw, complete, deduplicated, active, exported.
 
     One scan and one shuffle: rows are grouped by barcode, counting all and
@@ -83,8 +83,7 @@ def extract_stage_counts_of(raw: DataFrame, max_output: int | None = None) -> Da
         F.count_if(F.col("n_complete") > 0).alias("deduplicated"),
         F.count_if(F.coalesce(active, F.lit(False))).alias("active"),
     )
-    exported = F.col("active") if max_output is None else F.least(F.col("active"), F.lit(max_output))
-    totals = totals.withColumn("exported", exported)
+    totals = totals.withColumn("exported", F.col("active"))
     return stage_table(totals, [(s, s) for s in ("raw", "complete", "deduplicated", "active", "exported")])
 
 
@@ -98,23 +97,21 @@ class ExtractRun:
     stage_counts: DataFrame
 
 
-def run_extract(spark: SparkSession, raw: DataFrame, path: str, raw_dump: bool = True,
-                max_output: int | None = None) -> ExtractRun:
+def run_extract(spark: SparkSession, raw: DataFrame, path: str, raw_dump: bool = True) -> ExtractRun:
     """Run the extract job, writing JSON Lines below the job folder ``path``.
 
     ``path/raw`` receives every raw row before cleaning when ``raw_dump``;
     ``path/extract`` receives the extract; ``path/stage_counts`` records the
-    rows left at each stage. ``max_output`` caps the exported rows for
-    previews; by default the whole extract is written.
+    rows left at each stage.
     """
     raw_json = None
     if raw_dump:
         write_json(raw, f"{path}/raw")
         raw_json = read_json_text(spark, f"{path}/raw")
-    rows = take_rows(extract_rows(raw), max_output)
+    rows = extract_rows(raw)
     write_json(rows, f"{path}/extract")
     written = read_json(spark, f"{path}/extract", EXTRACT_SCHEMA)
-    counts = record_report(spark, extract_stage_counts_of(raw, max_output), f"{path}/stage_counts", [F.col("step")])
+    counts = record_report(spark, extract_stage_counts_of(raw), f"{path}/stage_counts", [F.col("step")])
     return ExtractRun(path, written, raw_json, counts)
 
 

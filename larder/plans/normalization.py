@@ -19,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.nutrition import NUTRIENT_FIELDS, parse_nutrients, rescale
+from larder.functions.columns import column
+from larder.functions.nutrition import NUTRIENT_FIELDS, checked_nutrients, nutrient_elements, rescale
 from larder.operators.cleaning import dedupe, drop_incomplete
 from larder.operators.columns import drop_columns, flatten_struct, keep_columns, rename_columns
 from larder.operators.reports import top_k, value_counts
@@ -37,8 +38,10 @@ NORMALIZED_COLUMNS = [
 
 def with_nutrients(df: DataFrame, json_col: str = "nutriments") -> DataFrame:
     """Append ``sodium``, ``sugars``, ``fat`` and ``proteins`` parsed from JSON text."""
-    parsed = df.withColumn("__nutrients", parse_nutrients(json_col))
-    return flatten_struct(parsed, "__nutrients")
+    parsed = df.withColumn("__elements", nutrient_elements(json_col))
+    # A generator keeps later filters above it, where they use the parsed fields instead of parsing again.
+    fields = F.inline(F.array(checked_nutrients("__elements")))
+    return parsed.select(*[column(c) for c in df.columns], fields)
 
 
 def normalized_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

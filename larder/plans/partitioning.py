@@ -13,10 +13,9 @@ reads only that folder.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
-import regex
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,8 +52,30 @@ def partitioned_rows(raw: DataFrame) -> DataFrame:
     return survivors.withColumn("categories", sanitize_label("categories"))
 
 
-# Characters that never need escaping in a folder name; labels use only these.
-_PLAIN_FOLDER_TEXT = r"^[\p{L}\p{N}_ -]+$"
+# Longest label, in bytes, that names a folder as it is; file systems allow 255 for the whole name.
+FOLDER_BYTES = 240
+# Column of the full label where the folder has a shorter name.
+FULL_LABEL = "full_label"
+
+
+def folder_label(label: str) -> str:
+    """Folder name of a label: the label itself, or its beginning and a digest if it is too long."""
+    data = label.encode()
+    return label if len(data) <= FOLDER_BYTES else f"{label[:50]}_{hashlib.md5(data).hexdigest()}"
+
+
+def with_folder_labels(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``categories`` as :func:`folder_label` and the full label of long ones beside it."""
+    label = F.col("categories")
+    is_long = F.octet_length(label) > FOLDER_BYTES
+    short = F.concat(F.substring(label, 1, 50), F.lit("_"), F.md5(label.cast("binary")))
+    return rows.withColumns({"categories": F.when(is_long, short).otherwise(label), FULL_LABEL: F.when(is_long, label)})
+
+
+def is_plain(label: str) -> bool:
+    """Whether a label has only characters that folder names never escape: letters, digits, ``_``, space and ``-``."""
+    return all(c in "_ -" or c.isalnum() for c in label)
+
 
 # Folder name Spark gives a null or empty partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -74,14 +95,19 @@ class PartitionRun:
         An empty label and a null year read back as null, because a folder
         cannot be named by empty text.
         """
-        back = read_parquet(spark, self.path, self.schema)
+        back = read_parquet(spark, self.path, self.written_schema)
+        back = back.withColumn("categories", F.coalesce(FULL_LABEL, "categories"))
         return back.select(*[column(c) for c in self.schema.fieldNames()])
 
+    @property
+    def written_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(FULL_LABEL, T.StringType())])
+
     def read_slice(self, spark: SparkSession, label: str, year: int | None) -> DataFrame:
         """Rows of one label and year, listing and reading only that folder."""
-        label_dir = label if label else NULL_FOLDER
+        label_dir = folder_label(label) if label else NULL_FOLDER
         year_dir = NULL_FOLDER if year is None else str(int(year))
-        if label and not regex.match(_PLAIN_FOLDER_TEXT, label):
+        if not is_plain(label or ""):
             return partition_slice(self.read(spark), label, year)
         folder = f"{self.path}/categories={label_dir}/year={year_dir}"
         try:
@@ -94,10 +120,19 @@ class PartitionRun:
         return restored.select(*[column(c) for c in self.schema.fieldNames()])
 
 
+def open_partitioned(spark: SparkSession, path: str) -> PartitionRun:
+    """The catalogue that an earlier run of the partition job wrote at ``path``."""
+    found = spark.read.option("basePath", path).parquet(path).schema
+    types = {"categories": T.StringType(), "year": T.IntegerType()}
+    names = [n for n in found.fieldNames() if n != FULL_LABEL]
+    schema = T.StructType([T.StructField(n, types.get(n, found[n].dataType)) for n in names])
+    return PartitionRun(path, schema, read_parquet(spark, path, schema))
+
+
 def run_partitioning(spark: SparkSession, raw: DataFrame, path: str) -> PartitionRun:
     """Write the partitioned catalogue at ``path``, replacing earlier output."""
     rows = partitioned_rows(raw)
-    write_parquet(rows, path, partition_by=PARTITION_COLUMNS, compression="snappy")
+    write_parquet(with_folder_labels(rows), path, partition_by=PARTITION_COLUMNS, compression="snappy")
     return PartitionRun(path, rows.schema, rows)
 
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.functions.columns import column
@@ -101,6 +102,29 @@ def read_delimited(spark: SparkSession, path: str, sep: str = "\t",
     ])
 
 
+# The CSV format has no way to write U+0000, nor the text that stands for null. Text with U+0000, or with a
+# backslash in front, is written as this mark and the text with both characters spelt out.
+CSV_SPELT_OUT = "\\e"
+
+
+def _spelt_out(text: Column) -> Column:
+    spelt = F.replace(F.replace(text, F.lit("\\"), F.lit("\\b")), F.lit("\0"), F.lit("\\0"))
+    needed = text.startswith("\\") | text.contains("\0")
+    return F.when(needed, F.concat(F.lit(CSV_SPELT_OUT), spelt)).otherwise(text)
+
+
+def _as_it_was(text: Column) -> Column:
+    spelt = F.substring(text, len(CSV_SPELT_OUT) + 1, 2**31 - 1)
+    plain = F.replace(F.replace(spelt, F.lit("\\0"), F.lit("\0")), F.lit("\\b"), F.lit("\\"))
+    return F.when(text.startswith(CSV_SPELT_OUT), plain).otherwise(text)
+
+
+def _map_text(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return df.select(*[
+        change(column(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else column(f.name) for f in df.schema
+    ])
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     """Write CSV with a header, replacing earlier output at ``path``.
 
@@ -108,14 +132,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     folder). It uses a shuffle into one partition rather than ``coalesce(1)``
     so the work before it keeps its parallelism; keep it for small outputs.
     """
-    out = df.repartition(1) if single_file else df
+    out = _map_text(df, _spelt_out)
+    out = out.repartition(1) if single_file else out
     out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read CSV written by :func:`write_csv` with declared types, never inferred."""
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    return _map_text(spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path), _as_it_was)
 
 
 def write_json(df: DataFrame, path: str) -> str:
