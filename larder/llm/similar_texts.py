@@ -7,9 +7,12 @@ shingles that a pair has in common are counted fragment by fragment and added
 up, so no task needs whole sets.
 
 Links are needed only as far as they connect documents. A first round compares
-each document with two others per shared shingle. The second one compares
-whatever shares a shingle and is not connected yet, so no link between two
-components is lost, while a large group of copies never forms all its pairs.
+each document with two others per shared shingle, one of them the document with
+the fewest shingles of its own, which most members of a group of near copies
+resemble. The second round takes up whatever shares a shingle and is not
+connected yet, so no link between two components is lost. There a short
+fingerprint of each set gives a lower bound of the shingles that only one of two
+documents has; only pairs that may be similar by this bound leave the join.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ BITMAP_BITS = 1 << 23
 # Shingles counted together before rare ones are forgotten.
 COUNTED_SHINGLES = 4_000_000
 COUNTS = ("shared", "of_a", "of_b")
+# 64-bit numbers in a set's fingerprint.
+PARITY_WORDS = 16
 # Texts cut into fragments at once.
 CUT_TEXTS = 500
 # Pairs are broadcast up to this number (about 25 MB), and joined by a shuffle beyond it.
@@ -87,6 +92,24 @@ def _first_shingles(shingles: np.ndarray, frequent: np.ndarray, percent: int) ->
     return rare.view(np.int64), shingles[late][:size - len(rare)].view(np.int64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Fingerprint of a set: for each bit, whether an odd number of its shingles falls on it.
+
+    Two sets differ in at least as many shingles as their fingerprints in bits.
+    """
+    bits = 64 * PARITY_WORDS
+    places = ((shingles >> np.uint64(24)) & np.uint64(bits - 1)).astype(np.int64)
+    odd = (np.bincount(places, minlength=bits) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64)
+
+
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """Whether the fingerprints and sizes of rows ``x`` and ``y`` leave room for the similarity."""
+    differing = sum((F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(PARITY_WORDS)),
+                    F.lit(0))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
+
+
 def _similar(a: Column | str, b: Column | str, percent: int) -> Column:
     """Whether sets of these sizes can be similar at all."""
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
@@ -150,26 +173,28 @@ def _links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _groups(places: DataFrame) -> DataFrame:
-    """Documents that share a rare shingle, each with the group's first document, the one before it and the size."""
-    order = Window.partitionBy("shingle").orderBy("size", "id")
-    group = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    """Documents that share a rare shingle, each with the group's most typical document, the next smaller one and the size."""
+    group = Window.partitionBy("shingle")
     return places.select(
-        "shingle", "id", "size", F.first(F.struct("id", "size")).over(group).alias("first"),
-        F.lag(F.struct("id", "size")).over(order).alias("other"), F.count("*").over(group).alias("n"),
-    ).where("n > 1")
+        "shingle", "id", "size", F.min(F.struct("own", "id", "size")).over(group).alias("typical"),
+        F.lag(F.struct("id", "size")).over(group.orderBy("size", "id")).alias("other"), F.count("*").over(group).alias("n"),
+    ).where("n > 1").withColumn("typical", _without_order("typical"))
 
 
 def _large_groups(places: DataFrame) -> DataFrame:
-    """The same for frequent shingles, with the last document instead of the one before.
+    """The same for frequent shingles, with the largest document instead of the next smaller one.
 
     Groups are summed up before the shuffle, and a join that Spark can split
     brings the sums back.
     """
     sums = places.groupBy("shingle").agg(
-        F.min(F.struct("size", "id")).alias("first"), F.max(F.struct("size", "id")).alias("other"), F.count("*").alias("n"))
+        F.min(F.struct("own", "id", "size")).alias("typical"), F.max(F.struct("size", "id")).alias("other"), F.count("*").alias("n"))
     found = places.join(sums.where("n > 1"), "shingle")
-    swapped = [F.struct(F.col(c)["id"].alias("id"), F.col(c)["size"].alias("size")).alias(c) for c in ("first", "other")]
-    return found.select("shingle", "id", "size", *swapped, "n")
+    return found.select("shingle", "id", "size", *[_without_order(c).alias(c) for c in ("typical", "other")], "n")
+
+
+def _without_order(document: str) -> Column:
+    return F.struct(F.col(document)["id"].alias("id"), F.col(document)["size"].alias("size"))
 
 
 def _ordered(node: str, size: str, other: str, other_size: str) -> Column:
@@ -193,7 +218,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("content"))
     frequent = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent_shingles(texts)))
 
-    @F.pandas_udf("size long, identity binary, rare array<long>, frequent array<long>")
+    @F.pandas_udf("size long, identity binary, parity array<long>, own double, rare array<long>, frequent array<long>")
     def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         late = np.unpackbits(frequent.value).astype(bool)
         for batch in batches:
@@ -202,6 +227,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pd.DataFrame({
                 "size": [len(s) for s in sets],
                 "identity": [blake2b(s, digest_size=16).digest() for s in sets],
+                "parity": [parity(s) for s in sets],
+                "own": [len(rare) / max(1, len(rare) + len(frequent)) for rare, frequent in firsts],
                 "rare": [rare for rare, _ in firsts],
                 "frequent": [frequent for _, frequent in firsts],
             })
@@ -213,10 +240,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = firsts.select("id", "identity", "size").join(same, ["identity", "size"]).where("id <> a").select("a", F.col("id").alias("b"))
     copies = written(copies)
     single = firsts.join(copies, firsts["id"] == copies["b"], "left_anti")
-    shared = written(_groups(single.select("id", "size", F.explode("rare").alias("shingle"))).unionByName(
-        _large_groups(single.select("id", "size", F.explode("frequent").alias("shingle")))))
+    shared = written(_groups(single.select("id", "size", "own", F.explode("rare").alias("shingle"))).unionByName(
+        _large_groups(single.select("id", "size", "own", F.explode("frequent").alias("shingle")))))
 
-    near = shared.select("id", "size", F.explode(F.array("first", "other")).alias("other")).where("other.id <> id")
+    near = shared.select("id", "size", F.explode(F.array("typical", "other")).alias("other")).where("other.id <> id")
     near = near.select("id", "size", F.col("other.id").alias("other"), F.col("other.size").alias("other_size"))
     pairs = near.where(_similar("size", "other_size", percent)).select(
         F.inline(F.array(_ordered("id", "size", "other", "other_size")))).distinct()
@@ -230,9 +257,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     crowd = crowd.select("shingle", "id", "size", F.coalesce("component", "id").alias("component"))
     parts = crowd.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
-    crowd = written(crowd.join(largest.where("parts > 1"), "shingle"))
+    crowd = crowd.join(largest.where("parts > 1"), "shingle").select("shingle", "id", "size", "component", "largest")
+    crowd = written(crowd.join(sets.select("id", "parity"), "id"))
     rest = crowd.where("component <> largest").alias("x").join(crowd.alias("y"), "shingle").where(
-        (F.col("x.component") != F.col("y.component")) & _similar("x.size", "y.size", percent))
+        (F.col("x.component") != F.col("y.component")) & _similar("x.size", "y.size", percent)
+        & _may_be_similar("x", "y", percent))
     rest = rest.select(F.col("x.id").alias("id"), F.col("x.size").alias("size"), F.col("y.id").alias("other"), F.col("y.size").alias("other_size"))
     rest = rest.select(F.inline(F.array(_ordered("id", "size", "other", "other_size")))).distinct()
     rest = written(rest.join(pairs, ["a", "b"], "left_anti"))

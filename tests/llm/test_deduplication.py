@@ -12,7 +12,8 @@ from odd_rows import documents, odd_documents, prose
 
 from larder.llm.exact_dedup import exact_groups, without_copies
 from larder.llm.repeated_passages import without_repeated_passages
-from larder.llm.similar_texts import similar_groups, without_near_copies
+from larder.llm.shingles import shingle_set
+from larder.llm.similar_texts import parity, similar_groups, without_near_copies
 
 
 def by_id(df) -> dict:
@@ -70,6 +71,17 @@ def test_rows_that_stay_keep_their_columns(spark):
         assert stay.columns == docs.columns and {r["doc_id"] for r in stay.collect()} == {1, 3}
 
 
+def test_fingerprints_never_differ_in_more_bits_than_the_sets_in_shingles():
+    rng = random.Random(5)
+    base = [str(rng.randrange(10_000)) for _ in range(800)]
+    sets = [shingle_set(" ".join(w if rng.random() > rate else "changed" for w in base[:size]))
+            for size in (3, 60, 800) for rate in (0, 0.01, 0.05, 0.5)] + [shingle_set(None)]
+    for x in sets:
+        for y in sets:
+            bits = sum(int(v).bit_count() for v in (parity(x) ^ parity(y)).view("uint64"))
+            assert bits <= len(set(x.tolist()) ^ set(y.tolist()))
+
+
 def test_similar_groups_equal_brute_force(spark):
     texts = edited_copies(1, 40) + edited_copies(2, 3) + [prose(9, n) for n in (1, 3, 4, 5, 6, 7)]
     # A passage that many otherwise different texts share.
