@@ -10,9 +10,9 @@ Links are needed only as far as they connect documents. A first round compares
 each document with two others per shared shingle, one of them the document with
 the fewest shingles of its own, which most members of a group of near copies
 resemble. The second round takes up whatever shares a shingle and is not
-connected yet, so no link between two components is lost. There a short
+connected yet, so no link between two components is lost. In both rounds a short
 fingerprint of each set gives a lower bound of the shingles that only one of two
-documents has; only pairs that may be similar by this bound leave the join.
+documents has, and texts are cut only for pairs that may be similar by this bound.
 """
 
 from __future__ import annotations
@@ -32,15 +32,12 @@ from larder.sources.files import read_table
 
 SIMILARITY_PERCENT = 75
 FRAGMENTS = 16
-# Sets with little in common in this many fragments can't reach the similarity in the others.
-FIRST_FRAGMENTS = 3
 # Shingles that occur in more documents than this go last in the global order. They are marked in a bitmap of
 # fixed size; any shingle marked by mistake only moves back too, in every document alike.
 FREQUENT = 10
 BITMAP_BITS = 1 << 23
 # Shingles counted together before rare ones are forgotten.
 COUNTED_SHINGLES = 4_000_000
-COUNTS = ("shared", "of_a", "of_b")
 # 64-bit numbers in a set's fingerprint.
 PARITY_WORDS = 16
 # Texts cut into fragments at once.
@@ -115,12 +112,12 @@ def _similar(a: Column | str, b: Column | str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def shared_shingles(texts: DataFrame, pairs: DataFrame, fragments: range) -> DataFrame:
-    """For ``pairs`` (columns ``a, b``) how many shingles of some fragments both texts have, and how many either has.
+def shared_shingles(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For ``pairs`` (columns ``a, b``) how many shingles both texts have, counted by fragment and added up.
 
-    Returns ``a, b, shared, of_a, of_b``; fragments in which one text has none
-    don't count. Within a fragment, which fixes four bits of each hash, shingles
-    are told apart by 32 more.
+    Returns ``a, b, shared``, without pairs that have no fragment in common.
+    Within a fragment, which fixes four bits of each hash, shingles are told
+    apart by 32 more.
     """
     ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("id"))
     compared = ends.select("id").distinct()
@@ -136,7 +133,7 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame, fragments: range) -> Dat
                     shingles = shingle_set(text)
                     begins = np.searchsorted(shingles >> bits, np.arange(FRAGMENTS + 1, dtype=np.uint64))
                     small = (shingles >> (bits - np.uint64(32))).astype(np.uint32)
-                    rows += [(node, i, small[x:y].tobytes()) for i, (x, y) in enumerate(zip(begins, begins[1:])) if x < y and i in fragments]
+                    rows += [(node, i, small[x:y].tobytes()) for i, (x, y) in enumerate(zip(begins, begins[1:])) if x < y]
                 yield pd.DataFrame(rows, columns=["id", "fragment", "part"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,30 +143,29 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame, fragments: range) -> Dat
             for a, b, fragment, node, part in batch.itertuples(index=False, name=None):
                 if before == (a, b, fragment, a) and node == b:
                     sets = np.frombuffer(part_before, np.uint32), np.frombuffer(part, np.uint32)
-                    rows.append((a, b, len(np.intersect1d(*sets)), *map(len, sets)))
+                    rows.append((a, b, len(np.intersect1d(*sets))))
                 before, part_before = (a, b, fragment, node), part
-            yield pd.DataFrame(rows, columns=["a", "b", *COUNTS])
+            yield pd.DataFrame(rows, columns=["a", "b", "shared"])
 
     kind = texts.schema["id"].dataType.simpleString()
     parts = texts.join(compared, "id").select("id", "content").mapInPandas(cut, f"id {kind}, fragment int, part binary")
     parts = parts.join(ends, "id").select("a", "b", "fragment", "id", "part")
     parts = parts.repartition("a", "b", "fragment").sortWithinPartitions("a", "b", "fragment", "id")
-    counts = parts.mapInPandas(count, f"a {kind}, b {kind}, shared long, of_a long, of_b long")
-    return counts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in COUNTS])
+    counts = parts.mapInPandas(count, f"a {kind}, b {kind}, shared long")
+    return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (columns ``a, b, size_a, size_b``) that are similar."""
+def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (columns ``a, b`` and others) whose fingerprints in ``sets`` don't rule them out."""
+    ends = sets.select("id", "size", "parity")
+    found = pairs.join(ends.alias("x"), F.col("a") == F.col("x.id")).join(ends.alias("y"), F.col("b") == F.col("y.id"))
+    return found.where(_may_be_similar("x", "y", percent)).select(*[pairs[c] for c in pairs.columns]).distinct()
 
-    def similar(shared: Column) -> Column:
-        return 100 * shared >= percent * (F.col("size_a") + F.col("size_b") - shared)
 
-    counted = pairs.join(shared_shingles(texts, pairs, range(FIRST_FRAGMENTS)), ["a", "b"], "left").fillna(0, list(COUNTS))
-    most = F.col("shared") + F.least(F.col("size_a") - F.col("of_a"), F.col("size_b") - F.col("of_b"))
-    possible = written(counted.where(similar(most)).select("a", "b", "size_a", "size_b", F.col("shared").alias("before")))
-    others = shared_shingles(texts, possible, range(FIRST_FRAGMENTS, FRAGMENTS)).select("a", "b", "shared")
-    total = F.col("before") + F.coalesce("shared", F.lit(0))
-    return possible.join(others, ["a", "b"], "left").where(similar(total)).select("a", "b")
+def _links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (columns ``a, b, size_a, size_b``) that are similar."""
+    either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return pairs.join(shared_shingles(texts, pairs), ["a", "b"]).where(100 * F.col("shared") >= percent * either).select("a", "b")
 
 
 def _groups(places: DataFrame) -> DataFrame:
@@ -218,7 +214,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("content"))
     frequent = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent_shingles(texts)))
 
-    @F.pandas_udf("size long, identity binary, parity array<long>, own double, rare array<long>, frequent array<long>")
+    @F.pandas_udf("size long, identity binary, parity array<long>, own int, rare array<long>, frequent array<long>")
     def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         late = np.unpackbits(frequent.value).astype(bool)
         for batch in batches:
@@ -228,7 +224,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 "size": [len(s) for s in sets],
                 "identity": [blake2b(s, digest_size=16).digest() for s in sets],
                 "parity": [parity(s) for s in sets],
-                "own": [len(rare) / max(1, len(rare) + len(frequent)) for rare, frequent in firsts],
+                "own": [100 * len(rare) // max(1, len(rare) + len(frequent)) for rare, frequent in firsts],
                 "rare": [rare for rare, _ in firsts],
                 "frequent": [frequent for _, frequent in firsts],
             })
@@ -247,7 +243,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     near = near.select("id", "size", F.col("other.id").alias("other"), F.col("other.size").alias("other_size"))
     pairs = near.where(_similar("size", "other_size", percent)).select(
         F.inline(F.array(_ordered("id", "size", "other", "other_size")))).distinct()
-    pairs = written(pairs)
+    pairs = written(_plausible(pairs, sets, percent))
     links = written(_links(texts, pairs, percent))
 
     # Where over three documents share a shingle, some were not compared. Only members of different components
