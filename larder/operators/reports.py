@@ -59,9 +59,9 @@ def value_counts(df: DataFrame, col: str, count_name: str = "count", dropna: boo
     return counts.orderBy(F.col(quoted(count_name)).desc()) if sort else counts
 
 
-def brand_counts(df: DataFrame, col: str = "brands") -> DataFrame:
-    """``(brands, product_count)`` over non-null brands, most first."""
-    return value_counts(df, col, count_name="product_count", dropna=True)
+def brand_counts(df: DataFrame, col: str = "brands", sort: bool = True) -> DataFrame:
+    """``(brands, product_count)`` over non-null brands, most first when ``sort``."""
+    return value_counts(df, col, count_name="product_count", dropna=True, sort=sort)
 
 
 def category_stats(df: DataFrame, min_count: int = 1, by: str = "categories",

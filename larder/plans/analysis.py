@@ -51,12 +51,12 @@ class NutritionReports:
     category_stats: DataFrame
 
 
-def nutrition_reports_of(cleaned: DataFrame, min_count: int = MIN_CATEGORY_SIZE) -> NutritionReports:
-    """All three reports over one cleaned table."""
+def nutrition_reports_of(cleaned: DataFrame, min_count: int = MIN_CATEGORY_SIZE, sort: bool = True) -> NutritionReports:
+    """All three reports over one cleaned table; brands and categories are ordered when ``sort``."""
     return NutritionReports(
         most_caloric=most_caloric(cleaned),
-        brands=brand_counts(cleaned),
-        category_stats=category_stats(cleaned, min_count=min_count),
+        brands=brand_counts(cleaned, sort=sort),
+        category_stats=category_stats(cleaned, min_count=min_count, sort=sort),
     )
 
 
@@ -75,10 +75,13 @@ def reports_as_one_table(reports: NutritionReports) -> DataFrame:
 
 
 def nutrition_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run cleaning, read its CSV hand-off, and return the three reports stacked."""
+    """Run cleaning, read its CSV hand-off, and return the three reports stacked, in no order.
+
+    The hand-off has many part files, so that many tasks write and read it.
+    """
     path = job_output_dir(spark, "nutrition_reports", output_dir)
-    handoff = run_cleaning(spark, read_products(spark, tables_dir), path).cleaned
-    return reports_as_one_table(nutrition_reports_of(handoff))
+    handoff = run_cleaning(spark, read_products(spark, tables_dir), path, single_file=False).cleaned
+    return reports_as_one_table(nutrition_reports_of(handoff, sort=False))
 
 
 def most_caloric_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:

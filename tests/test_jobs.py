@@ -6,7 +6,7 @@ import json
 import os
 
 from larder.functions import row_json
-from larder.plans import cleaning, extract, normalization, outliers
+from larder.plans import analysis, cleaning, extract, normalization, outliers
 from larder.plans.catalog import read_products
 
 
@@ -51,3 +51,8 @@ def test_row_json_omits_nulls(spark):
     df = spark.createDataFrame([("a", None, 1.5), (None, None, None)], "`x y` string, b string, c double")
     got = [json.loads(r.j) for r in df.select(row_json(df).alias("j")).collect()]
     assert got == [{"x y": "a", "c": 1.5}, {}]
+
+
+def test_stacked_reports_are_not_sorted(spark, tables, out_dir):
+    stacked = analysis.nutrition_reports(spark, tables("odd"), out_dir)
+    assert "Sort [" not in stacked._jdf.queryExecution().optimizedPlan().toString()
