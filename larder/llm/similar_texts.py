@@ -38,7 +38,7 @@ FREQUENT = 10
 BITMAP_BITS = 1 << 23
 # Shingles counted together before rare ones are forgotten.
 COUNTED_SHINGLES = 4_000_000
-# 64-bit numbers in a set's fingerprint.
+# 64-bit numbers in a set's fingerprint, at least. Larger sets have longer ones, or else all their bits were random.
 PARITY_WORDS = 16
 # Texts cut into fragments at once.
 CUT_TEXTS = 500
@@ -93,17 +93,33 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     """Fingerprint of a set: for each bit, whether an odd number of its shingles falls on it.
 
     Two sets differ in at least as many shingles as their fingerprints in bits.
+    The number of bits is a power of two and not below the size of the set.
     """
-    bits = 64 * PARITY_WORDS
+    bits = max(64 * PARITY_WORDS, 1 << (len(shingles) - 1).bit_length() if len(shingles) else 0)
     places = ((shingles >> np.uint64(24)) & np.uint64(bits - 1)).astype(np.int64)
     odd = (np.bincount(places, minlength=bits) & 1).astype(np.uint8)
     return np.packbits(odd, bitorder="little").view(np.int64)
 
 
+def _folded(x: Column, y: Column) -> Column:
+    """Fingerprint ``x`` as if it had been made as short as ``y``: bits that then fall on one place add modulo 2."""
+    blocks = F.sequence(F.lit(1), F.size(x), F.size(y))
+    short = F.aggregate(blocks, F.transform(y, lambda _: F.lit(0).cast("long")), lambda done, at: F.zip_with(
+        done, F.slice(x, at, F.size(y)), lambda v, w: v.bitwiseXOR(w)))
+    return F.when(F.size(x) > F.size(y), short).otherwise(x)
+
+
+def differing_bits(x: Column, y: Column) -> Column:
+    """In how many bits two fingerprints differ, the longer one folded to the length of the other."""
+    shortest = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    bits = F.zip_with(_folded(x, y), _folded(y, x), lambda v, w: F.bit_count(v.bitwiseXOR(w)))
+    return F.when(F.greatest(F.size(x), F.size(y)) == PARITY_WORDS, shortest).otherwise(
+        F.aggregate(bits, F.lit(0), lambda n, more: n + more))
+
+
 def _may_be_similar(x: str, y: str, percent: int) -> Column:
     """Whether the fingerprints and sizes of rows ``x`` and ``y`` leave room for the similarity."""
-    differing = sum((F.bit_count(F.col(f"{x}.parity")[i].bitwiseXOR(F.col(f"{y}.parity")[i])) for i in range(PARITY_WORDS)),
-                    F.lit(0))
+    differing = differing_bits(F.col(f"{x}.parity"), F.col(f"{y}.parity"))
     return (100 + percent) * differing <= (100 - percent) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
 

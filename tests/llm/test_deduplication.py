@@ -9,11 +9,12 @@ from collections import Counter
 
 import pytest
 from odd_rows import documents, odd_documents, prose
+from pyspark.sql import functions as F
 
 from larder.llm.exact_dedup import exact_groups, without_copies
 from larder.llm.repeated_passages import without_repeated_passages
 from larder.llm.shingles import shingle_set
-from larder.llm.similar_texts import parity, similar_groups, without_near_copies
+from larder.llm.similar_texts import differing_bits, parity, similar_groups, without_near_copies
 
 
 def by_id(df) -> dict:
@@ -82,6 +83,22 @@ def test_fingerprints_never_differ_in_more_bits_than_the_sets_in_shingles():
             assert bits <= len(set(x.tolist()) ^ set(y.tolist()))
 
 
+def test_fingerprints_of_different_lengths_keep_the_bound(spark):
+    words = [f"w{i}" for i in range(9000)]
+    sets = [shingle_set(" ".join(words[a:b])) for a, b in ((0, 900), (0, 1020), (0, 1100), (0, 2500), (4000, 6500), (0, 9000))]
+    rows = [(i, parity(s).tolist()) for i, s in enumerate(sets)]
+    prints = spark.createDataFrame(rows, "i int, p array<long>")
+    found = prints.alias("x").join(prints.alias("y"), F.col("x.i") <= F.col("y.i")).select(
+        "x.i", F.col("y.i").alias("j"), differing_bits(F.col("x.p"), F.col("y.p")).alias("there"),
+        differing_bits(F.col("y.p"), F.col("x.p")).alias("back")).collect()
+    assert len({len(p) for _, p in rows}) > 3
+    for i, j, there, back in found:
+        assert there == back <= len(set(sets[i].tolist()) ^ set(sets[j].tolist()))
+        assert i != j or there == 0
+    # Large sets without common shingles are told apart.
+    assert next(there for i, j, there, _ in found if (i, j) == (3, 4)) * 175 > 25 * (len(sets[3]) + len(sets[4]))
+
+
 def test_similar_groups_equal_brute_force(spark):
     texts = edited_copies(1, 40) + edited_copies(2, 3) + [prose(9, n) for n in (1, 3, 4, 5, 6, 7)]
     # A passage that many otherwise different texts share.
