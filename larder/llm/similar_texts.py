@@ -262,10 +262,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pairs = written(_plausible(pairs, sets, percent))
     links = written(_links(texts, pairs, percent))
 
-    # Where over three documents share a shingle, some were not compared. Only members of different components
+    # Where over two documents share a shingle, some may not have been compared. Only members of different components
     # still need to be, and one of the two is always outside the group's largest component.
     component = connected_components(links)
-    crowd = shared.where("n > 3").select("shingle", "id", "size").join(component, F.col("id") == F.col("node"), "left")
+    crowd = shared.where("n > 2").select("shingle", "id", "size").join(component, F.col("id") == F.col("node"), "left")
     crowd = crowd.select("shingle", "id", "size", F.coalesce("component", "id").alias("component"))
     parts = crowd.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))

@@ -110,6 +110,18 @@ def test_similar_groups_equal_brute_force(spark):
     assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(shingles(t)) for i, t in enumerate(texts)}
 
 
+def test_three_similar_texts_equal_brute_force(spark):
+    texts, want = {}, {}
+    for trio in range(400):
+        rng, words = random.Random(trio), [f"{trio}w{i}" for i in range(14)]
+        # Passages of one short text, many of them close to the limit of similarity.
+        copies = {3 * trio + i: " ".join(words[rng.randrange(3):14 - rng.randrange(3)]) for i in range(3)}
+        texts |= copies
+        want |= components(copies)
+    got = by_id(similar_groups(documents(spark, list(texts.items()))))
+    assert {i: r["component_id"] for i, r in got.items()} == want
+
+
 def removed_by_brute_force(texts: dict, size: int) -> dict:
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = Counter(b[k:k + size] for b in data.values() for k in range(len(b) - size + 1))
