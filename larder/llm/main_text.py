@@ -125,21 +125,21 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str | None) -> str:
     """The page's article, blocks joined by an empty line; empty text if there is none.
 
-    If the page marks its article, all text lines inside it belong to it. Else
-    they are those between the first window of lines with enough text outside
-    links and the last one; where no window has enough, every line is kept.
+    If elements marked as article hold most of the page's text outside links,
+    all text lines inside them belong to it. Else these are all lines from the
+    first window of lines with enough text outside links to the last one; where
+    no window has enough, every line is kept.
     """
-    lines = page_lines(page or "")
-    marked = [text for text, _, in_article in lines if in_article and text]
-    if marked:
-        return "\n\n".join(marked)
-    lengths = [0 if 2 * linked >= len(text) else len(text) for text, linked, _ in lines if text]
-    texts = [text for text, _, _ in lines if text]
+    lines = [line for line in page_lines(page or "") if line[0]]
+    # Lines that are mostly links don't show where the article is, but may be part of it.
+    lengths = [0 if 2 * linked >= len(text) else len(text) for text, linked, _ in lines]
+    marked = [in_article for _, _, in_article in lines]
+    if any(marked) and 2 * sum(n for n, inside in zip(lengths, marked) if inside) >= sum(lengths):
+        return "\n\n".join(text for text, _, in_article in lines if in_article)
     surges = [i for i in range(len(lengths)) if sum(lengths[i:i + WINDOW_LINES]) >= SURGE_CHARACTERS]
     if surges:
-        inside = range(surges[0], min(len(texts), surges[-1] + WINDOW_LINES))
-        return "\n\n".join(texts[i] for i in inside if lengths[i])
-    return "\n\n".join(text for text, length in zip(texts, lengths) if length)
+        lines = lines[surges[0]:surges[-1] + WINDOW_LINES]
+    return "\n\n".join(text for text, _, _ in lines)
 
 
 def with_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

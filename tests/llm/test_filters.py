@@ -114,6 +114,14 @@ def test_languages_of_documents(spoken):
      ("Long text. " * 10).strip() + "\n\nEnd."),
     ("<div><a href=x>Home</a> <a href=y>News</a></div><div>x</div><div>y</div><div>z</div><p>" + "Word " * 30 + "</p>",
      "y\n\nz\n\n" + ("Word " * 30).strip()),
+    # Linked headings and references inside the text belong to it.
+    ("<p>" + "Word " * 30 + "</p><h2><a href=x>Linked heading</a></h2><ul><li><a href=y>First source</a><li><a href=z>Second source</a>"
+     "<li><a href=z>Third source</a></ul><p>" + "More " * 30 + "</p>",
+     "\n\n".join((("Word " * 30).strip(), "Linked heading", "First source", "Second source", "Third source", ("More " * 30).strip()))),
+    # Marked teasers beside a longer text are not the article.
+    ("<p>" + "Word " * 60 + "</p><div>a</div><div>b</div><div>c</div><article>Teaser one</article><article>Teaser two</article>",
+     ("Word " * 60).strip() + "\n\na\n\nb"),
+    ("<div><a href=x>Short</a></div><p>page</p>", "Short\n\npage"),
 ])
 def test_main_text_of_pages(page, text):
     assert main_text(page) == text
