@@ -1,9 +1,10 @@
 """Main text of web pages from the distribution of text over their lines.
 
 Markup is stripped first, with everything inside elements that never hold the
-article. What is left is a list of lines, one per block element. Summed over a
-sliding window, their lengths surge where the article begins and dive where it
-ends; the lines between these points are the text.
+article. What is left is a list of lines, one per block element. Where the page
+marks an article that holds most of the text, its lines are the text. Elsewhere
+the lengths of lines, summed over a sliding window, surge where the article
+begins and dive where it ends; the lines between these points are the text.
 """
 
 from __future__ import annotations
