@@ -39,6 +39,32 @@ def test_licence_notices(spark):
     assert got[[n for _, n in NOTICES].index("This work is licensed under the GNU General Public License, version 3.")].keys() == {"GPL-3.0"}
 
 
+def licences_of(found) -> dict:
+    got = {}
+    for r in found.collect():
+        got.setdefault(r["doc_id"], set()).add(r["license"])
+    return got
+
+
+def test_related_licence_notices_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    notices = [*NOTICES, ("GPL-2.0-or-later", gnu.format("General", 2)), ("GPL-3.0-or-later", gnu.format("General", 3)),
+               ("LGPL-2.1-or-later", gnu.format("Lesser General", 2.1)), ("LGPL-3.0-or-later", gnu.format("Lesser General", 3)),
+               ("AGPL-3.0-or-later", gnu.format("Affero General", 3))]
+    got = licences_of(find_licenses(documents(spark, [(i, f"{prose(i, 9)}\n{text}\n{prose(i, 9)}") for i, (_, text) in enumerate(notices)])))
+    assert {i: (got.get(i), name) for i, (name, _) in enumerate(notices) if got.get(i) != {name}} == {}
+
+
+def test_short_licence_notices_and_tags(spark):
+    rows = [(1, "# SPDX-License-Identifier: MIT"), (2, "a b\n/* SPDX-License-Identifier: (gpl-2.0-only WITH Classpath-exception-2.0 OR EPL-2.0) */"),
+            (3, "SPDX-License-Identifier: NONE"), (4, "SPDX-License-Identifier: LGPL-2.1+.\nSPDX-License-Identifier: LicenseRef-Own and more"),
+            (5, "the SPDX license identifier of a file"), (6, "one two House Rules"), (7, "house and rules"), (8, None)]
+    found = find_licenses(documents(spark, rows), notices=(*NOTICES, ("LicenseRef-House", "House rules.")))
+    assert licences_of(found) == {1: {"MIT"}, 2: {"GPL-2.0", "EPL-2.0"}, 4: {"LGPL-2.1-or-later", "LicenseRef-Own"}, 6: {"LicenseRef-House"}}
+    assert {r["first_word"] for r in found.collect() if r["doc_id"] in (2, 6)} == {2}
+
+
 def test_searches_of_odd_rows(spark):
     items = benchmark(spark, [(1, prose(7, 30), 1, 1)])
     assert {r["doc_id"] for r in find_leaks(odd_documents(spark), items).collect()} == {7, 8}
