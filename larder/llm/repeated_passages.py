@@ -1,11 +1,12 @@
-"""Removing passages that occur more than once, by prefix doubling over sampled positions.
+"""Removing passages that occur more than once, by hashes of passages at sampled positions.
 
 A suffix array of every byte would hold many times the corpus. Here only some
 positions have a rank: in every stretch of 400 bytes, the one where the
 smallest of all 200-byte hashes begins. Equal stretches sample equal places,
-so none is missed. A position's rank names its next bytes, and pairs of ranks
-name twice as many. Positions with a rank of their own drop out; the rest are
-ranked again over longer text, until it is known to be repeated or not.
+so none is missed. A rank is a hash taken from the text itself. Positions with
+a rank of their own drop out; the text around the rest is ranked again, first in
+blocks of neighbouring passages, then passage by passage, until it is known to
+be repeated or not.
 """
 
 from __future__ import annotations
