@@ -22,6 +22,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +102,11 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd, bitorder="little").view(np.int64)
 
 
+def brief_parity(fingerprint: np.ndarray) -> np.ndarray:
+    """The fingerprint as if it had been made as short as any: bits that then fall on one place add modulo 2."""
+    return np.bitwise_xor.reduce(fingerprint.reshape(-1, PARITY_WORDS), axis=0)
+
+
 def _folded(x: Column, y: Column) -> Column:
     """Fingerprint ``x`` as if it had been made as short as ``y``: bits that then fall on one place add modulo 2."""
     blocks = F.sequence(F.lit(1), F.size(x), F.size(y))
@@ -109,17 +115,25 @@ def _folded(x: Column, y: Column) -> Column:
     return F.when(F.size(x) > F.size(y), short).otherwise(x)
 
 
+def brief_difference(x: Column, y: Column) -> Column:
+    """In how many bits two brief fingerprints differ."""
+    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(PARITY_WORDS)), F.lit(0))
+
+
 def differing_bits(x: Column, y: Column) -> Column:
     """In how many bits two fingerprints differ, the longer one folded to the length of the other."""
-    shortest = sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(PARITY_WORDS)), F.lit(0))
     bits = F.zip_with(_folded(x, y), _folded(y, x), lambda v, w: F.bit_count(v.bitwiseXOR(w)))
-    return F.when(F.greatest(F.size(x), F.size(y)) == PARITY_WORDS, shortest).otherwise(
+    return F.when(F.greatest(F.size(x), F.size(y)) == PARITY_WORDS, brief_difference(x, y)).otherwise(
         F.aggregate(bits, F.lit(0), lambda n, more: n + more))
 
 
 def _may_be_similar(x: str, y: str, percent: int) -> Column:
     """Whether the fingerprints and sizes of rows ``x`` and ``y`` leave room for the similarity."""
-    differing = differing_bits(F.col(f"{x}.parity"), F.col(f"{y}.parity"))
+    return _room(differing_bits(F.col(f"{x}.parity"), F.col(f"{y}.parity")), x, y, percent)
+
+
+def _room(differing: Column, x: str, y: str, percent: int) -> Column:
+    """Whether rows ``x`` and ``y`` can be similar when at least so many shingles are in one of them only."""
     return (100 + percent) * differing <= (100 - percent) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
 
@@ -141,16 +155,19 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame) -> DataFrame:
         ends, compared = F.broadcast(ends), F.broadcast(compared)
     bits = np.uint64(64 - FRAGMENTS.bit_length() + 1)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), CUT_TEXTS):
-                rows = []
-                for node, text in batch.iloc[at:at + CUT_TEXTS].itertuples(index=False, name=None):
-                    shingles = shingle_set(text)
+            for at in range(0, batch.num_rows, CUT_TEXTS):
+                texts_at, rows = batch.slice(at, CUT_TEXTS), []
+                for place, text in enumerate(texts_at.column(1)):
+                    shingles = shingle_set(text.as_py())
                     begins = np.searchsorted(shingles >> bits, np.arange(FRAGMENTS + 1, dtype=np.uint64))
                     small = (shingles >> (bits - np.uint64(32))).astype(np.uint32)
-                    rows += [(node, i, small[x:y].tobytes()) for i, (x, y) in enumerate(zip(begins, begins[1:])) if x < y]
-                yield pd.DataFrame(rows, columns=["id", "fragment", "part"])
+                    rows += [(place, i, small[x:y].tobytes()) for i, (x, y) in enumerate(zip(begins, begins[1:])) if x < y]
+                places, fragments, parts = zip(*rows) if rows else ((), (), ())
+                yield pa.RecordBatch.from_arrays([
+                    texts_at.column(0).take(pa.array(places, pa.int64())), pa.array(fragments, pa.int32()), pa.array(parts, pa.binary()),
+                ], ["id", "fragment", "part"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before, part_before = None, b""
@@ -164,7 +181,7 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pd.DataFrame(rows, columns=["a", "b", "shared"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    parts = texts.join(compared, "id").select("id", "content").mapInPandas(cut, f"id {kind}, fragment int, part binary")
+    parts = texts.join(compared, "id").select("id", "content").mapInArrow(cut, f"id {kind}, fragment int, part binary")
     parts = parts.join(ends, "id").select("a", "b", "fragment", "id", "part")
     parts = parts.repartition("a", "b", "fragment").sortWithinPartitions("a", "b", "fragment", "id")
     counts = parts.mapInPandas(count, f"a {kind}, b {kind}, shared long")
@@ -230,22 +247,26 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("content"))
     frequent = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent_shingles(texts)))
 
-    @F.pandas_udf("size long, identity binary, parity array<long>, own int, rare array<long>, frequent array<long>")
-    def summary(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    kind = texts.schema["id"].dataType.simpleString()
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = np.unpackbits(frequent.value).astype(bool)
         for batch in batches:
-            sets = [shingle_set(t) for t in batch]
-            firsts = [_first_shingles(s, late, percent) for s in sets]
-            yield pd.DataFrame({
-                "size": [len(s) for s in sets],
-                "identity": [blake2b(s, digest_size=16).digest() for s in sets],
-                "parity": [parity(s) for s in sets],
-                "own": [100 * len(rare) // max(1, len(rare) + len(frequent)) for rare, frequent in firsts],
-                "rare": [rare for rare, _ in firsts],
-                "frequent": [frequent for _, frequent in firsts],
-            })
-
-    sets = written(texts.select("id", summary("content").alias("set")).select("id", "set.*"))
+            for at in range(0, batch.num_rows, CUT_TEXTS):
+                part = batch.slice(at, CUT_TEXTS)
+                sets = [shingle_set(t.as_py()) for t in part.column(1)]
+                firsts = [_first_shingles(s, late, percent) for s in sets]
+                prints, longs = [parity(s) for s in sets], pa.list_(pa.int64())
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
+                    pa.array(prints, longs), pa.array([brief_parity(p) for p in prints], longs),
+                    pa.array([100 * len(rare) // max(1, len(rare) + len(frequent)) for rare, frequent in firsts], pa.int32()),
+                    pa.array([rare for rare, _ in firsts], longs), pa.array([frequent for _, frequent in firsts], longs),
+                ], ["id", "size", "identity", "parity", "brief", "own", "rare", "frequent"])
+
+    sets = written(texts.mapInArrow(
+        summarise, f"id {kind}, size long, identity binary, parity array<long>, brief array<long>, own int, rare array<long>, frequent array<long>"))
     firsts = sets.where("size > 0 and id is not null")
     # Equal sets are linked as they are; one of them stands for all.
     same = firsts.groupBy("identity", "size").agg(F.min("id").alias("a"))
@@ -270,13 +291,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     parts = crowd.groupBy("shingle", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
     crowd = crowd.join(largest.where("parts > 1"), "shingle").select("shingle", "id", "size", "component", "largest")
-    crowd = written(crowd.join(sets.select("id", "parity"), "id"))
+    crowd = written(crowd.join(sets.select("id", F.col("brief").alias("parity")), "id"))
+    # The join itself rules pairs out by their brief fingerprints, so it makes no row for them.
     rest = crowd.where("component <> largest").alias("x").join(crowd.alias("y"), "shingle").where(
         (F.col("x.component") != F.col("y.component")) & _similar("x.size", "y.size", percent)
-        & _may_be_similar("x", "y", percent))
+        & _room(brief_difference(F.col("x.parity"), F.col("y.parity")), "x", "y", percent))
     rest = rest.select(F.col("x.id").alias("id"), F.col("x.size").alias("size"), F.col("y.id").alias("other"), F.col("y.size").alias("other_size"))
     rest = rest.select(F.inline(F.array(_ordered("id", "size", "other", "other_size")))).distinct()
-    rest = written(rest.join(pairs, ["a", "b"], "left_anti"))
+    rest = written(_plausible(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent))
     links = links.unionByName(_links(texts, rest, percent)).unionByName(copies)
 
     component = connected_components(links)

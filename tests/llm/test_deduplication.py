@@ -26,14 +26,14 @@ def shingles(text: str | None) -> set:
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def components(texts: dict) -> dict:
+def components(texts: dict, percent: int = 75) -> dict:
     """Smallest id linked to each document, by comparing all pairs."""
     sets = {i: shingles(t) for i, t in texts.items()}
     group = {i: i for i in texts}
     for a in sorted(texts):
         for b in texts:
             both = len(sets[a] & sets[b])
-            if a < b and both and 100 * both >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            if a < b and both and 100 * both >= percent * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
     return group
