@@ -126,7 +126,7 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = float(np.abs(matrix).max(initial=0)) or 1.0
     exact = matrix.astype(np.longdouble) / size
     vectors = np.linalg.eigh(exact.astype(np.float32))[1].astype(np.longdouble)
-    one = np.eye(len(matrix), dtype=np.longdouble)
+    one, largest = np.eye(len(matrix), dtype=np.longdouble), np.inf
     for _ in range(ITERATIONS):
         skew = one - vectors.T @ vectors
         turned = vectors.T @ exact @ vectors
@@ -144,7 +144,10 @@ def eigenvectors(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             own = own - np.eye(len(group)) * np.mean(np.diag(own))
             scale = np.abs(own).max() or 1
             vectors[:, group] = vectors[:, group] @ np.linalg.eigh((own / scale).astype(np.float64))[1]
-        if np.abs(change).max(initial=0) < 1e-16:
+        # Rounding errors grow as gaps shrink, but they only turn the vectors and mustn't leave them askew.
+        vectors = vectors + vectors @ (one - vectors.T @ vectors) / 2
+        largest, last = np.abs(change).max(initial=0), largest
+        if largest < 1e-16 or largest < 1e-6 and largest > last / 2:
             break
     values = np.diag(vectors.T @ exact @ vectors) * size
     order = np.argsort(-values, kind="stable")
