@@ -8,18 +8,16 @@ the shared folder and reads it again for the next one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.llm import exact_dedup, leaks, packing, quality, similar_texts
-from larder.llm.lineage import written
+from larder.llm.lineage import Passing, written
 from larder.sources.files import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.train_quality_model(docs, read_table(spark, tables_dir, "labels"))
-    return quality.with_quality(docs, model, score_col="_score").where(
-        F.col("_score") >= quality.ACCEPTED_SCORE).drop("_score")
+    return docs.where(quality.quality_score(docs, model) >= quality.ACCEPTED_SCORE)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,6 +52,7 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over the documents of ``tables_dir``."""
     docs = read_table(spark, tables_dir, "documents")
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, tables_dir))
-    return docs
+    with Passing(spark) as passing:
+        for _, stage in STAGES[:-1]:
+            docs = passing.written(stage(spark, docs, tables_dir))
+        return written(STAGES[-1][1](spark, docs, tables_dir))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
-from larder.llm.lineage import written
+from larder.llm.lineage import Passing, written
 from larder.llm.marks import is_marked, marked_hashes
 from larder.llm.shingles import shingle_set
 from larder.llm.similar_texts import brief_difference, brief_parity, parity, shared_shingles
@@ -105,11 +105,11 @@ def _estimate(a: Column, b: Column, percent: int) -> Column:
     return F.when(F.size(union) < SKETCH, 100 * shared >= percent * F.size(union)).otherwise(shared >= SHARED)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, passing: Passing) -> DataFrame:
     """Those of ``pairs`` (columns ``a, b``) that are similar: by the joint sketch first, then by the full sets."""
     ends = [sets.select(F.col("id").alias(c), F.col("size").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab"]
     likely = pairs.join(ends[0], "a").join(ends[1], "b").where(_estimate(F.col("sketch_a"), F.col("sketch_b"), percent))
-    likely = written(likely.select("a", "b", "size_a", "size_b"))
+    likely = passing.written(likely.select("a", "b", "size_a", "size_b"))
     both = F.col("size_a") + F.col("size_b") - F.col("shared")
     return likely.join(shared_shingles(texts, likely), ["a", "b"]).where(100 * F.col("shared") >= percent * both).select("a", "b")
 
@@ -130,42 +130,43 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     firsts = sets.where("size > 0 and id is not null")
     # Equal sets are linked as they are; one of them stands for all.
     same = firsts.groupBy("identity", "size").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    copies = written(firsts.select("id", "identity", "size").join(same, ["identity", "size"]).where("id <> a").select(
-        "a", F.col("id").alias("b")))
-    single = firsts.join(copies, firsts["id"] == copies["b"], "left_anti")
-    lists = written(_lists(single, percent))
-
-    # Near copies share many lists, so equal short lists are taken once.
-    short = lists.where("not long").groupBy("value").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-    short = short.where(F.size("ids") > 1).select("ids").distinct()
-    near = short.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a < b")
-    crowd = lists.where("long").drop("long")
-    typical = crowd.groupBy("value").agg(F.min(F.struct("own", "id"))["id"].alias("typical"))
-    if typical.count() <= BROADCAST_LISTS:
-        typical = F.broadcast(typical)
-    star = crowd.join(typical, "value").where("id <> typical").select(
-        F.least("id", "typical").alias("a"), F.greatest("id", "typical").alias("b"))
-    pairs = written(near.unionByName(star).distinct())
-    links = written(_similar(pairs, single, texts, percent))
-
-    # In long lists, documents that are still in different components may be similar to each other.
-    component = connected_components(links)
-    crowd = crowd.join(component, crowd["id"] == component["node"], "left").select(
-        "value", "id", F.coalesce("component", "id").alias("component"))
-    parts = crowd.groupBy("value", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("value").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
-    crowd = crowd.join(largest.where("parts > 1"), "value").join(single.select("id", "size", "parity"), "id")
-    crowd = written(crowd.select("value", "id", "size", "parity", "component", "largest"))
-    total = F.col("x.size") + F.col("y.size")
-    rest = crowd.where("component <> largest").alias("x").join(crowd.alias("y"), "value").where(
-        (F.col("x.component") != F.col("y.component"))
-        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
-        & ((100 + percent) * brief_difference(F.col("x.parity"), F.col("y.parity")) <= (100 - percent) * total))
-    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-    rest = written(rest.join(pairs, ["a", "b"], "left_anti"))
-    links = links.unionByName(_similar(rest, single, texts, percent)).unionByName(copies)
-
-    component = connected_components(links)
+    with Passing(docs.sparkSession) as passing:
+        copies = passing.written(firsts.select("id", "identity", "size").join(same, ["identity", "size"]).where("id <> a").select(
+            "a", F.col("id").alias("b")))
+        single = firsts.join(copies, firsts["id"] == copies["b"], "left_anti")
+        lists = passing.written(_lists(single, percent))
+
+        # Near copies share many lists, so equal short lists are taken once.
+        short = lists.where("not long").groupBy("value").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        short = short.where(F.size("ids") > 1).select("ids").distinct()
+        near = short.select("ids", F.explode("ids").alias("a")).select("a", F.explode("ids").alias("b")).where("a < b")
+        crowd = lists.where("long").drop("long")
+        typical = crowd.groupBy("value").agg(F.min(F.struct("own", "id"))["id"].alias("typical"))
+        if typical.count() <= BROADCAST_LISTS:
+            typical = F.broadcast(typical)
+        star = crowd.join(typical, "value").where("id <> typical").select(
+            F.least("id", "typical").alias("a"), F.greatest("id", "typical").alias("b"))
+        pairs = passing.written(near.unionByName(star).distinct())
+        links = passing.written(_similar(pairs, single, texts, percent, passing))
+
+        # In long lists, documents that are still in different components may be similar to each other.
+        component = connected_components(links)
+        crowd = crowd.join(component, crowd["id"] == component["node"], "left").select(
+            "value", "id", F.coalesce("component", "id").alias("component"))
+        parts = crowd.groupBy("value", "component").agg(F.count("*").alias("n"))
+        largest = parts.groupBy("value").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
+        crowd = crowd.join(largest.where("parts > 1"), "value").join(single.select("id", "size", "parity"), "id")
+        crowd = passing.written(crowd.select("value", "id", "size", "parity", "component", "largest"))
+        total = F.col("x.size") + F.col("y.size")
+        rest = crowd.where("component <> largest").alias("x").join(crowd.alias("y"), "value").where(
+            (F.col("x.component") != F.col("y.component"))
+            & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+            & ((100 + percent) * brief_difference(F.col("x.parity"), F.col("y.parity")) <= (100 - percent) * total))
+        rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        rest = passing.written(rest.join(pairs, ["a", "b"], "left_anti"))
+        links = links.unionByName(_similar(rest, single, texts, percent, passing)).unionByName(copies)
+
+        component = connected_components(links)
     found = F.coalesce("component", "id")
     return sets.join(component, sets["id"] == component["node"], "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), found.alias("component_id"), F.col("id").eqNullSafe(found).alias("kept"))

@@ -52,7 +52,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay after exact deduplication, with all their columns."""
     dropped = exact_groups(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("dropped_id"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("dropped_id")), "left_anti")
+    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -195,6 +195,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     """
     known = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~held_out(F.col(id_col)))
     known = known.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("y"))
+    # The smallest hashes are chosen. Most others go before the sort, so that it stays small.
+    likely = min(1.0, (1.2 * max_rows + 1000) / max(1, known.select("id").distinct().count()))
+    known = known.where(F.xxhash64("id").cast("double") <= (2 * likely - 1) * 2.0**63)
     chosen = known.groupBy("id").agg(F.max("y").alias("y")).orderBy(F.xxhash64("id"), "id").limit(max_rows)
 
     @F.pandas_udf("array<double>")
@@ -208,8 +211,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     return fit_additive_model(x, rows["y"].to_numpy(float))
 
 
-def with_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with a score from 0 to 1 for each whole text; null and empty texts are scored as empty text."""
+def quality_score(docs: DataFrame, model: AdditiveModel, text_col: str = "text") -> Column:
+    """A score from 0 to 1 for each whole text of ``docs``; null and empty texts are scored as empty text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -218,7 +221,12 @@ def with_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text",
             x = np.array([text_features(t) for t in texts], float).reshape(len(texts), len(FEATURES))
             yield pd.Series(shared.value.scores(x))
 
-    return docs.withColumn(score_col, score(F.col(text_col)))
+    return score(docs[text_col])
+
+
+def with_quality(docs: DataFrame, model: AdditiveModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with :func:`quality_score` as ``score_col``, which replaces a column of that name."""
+    return docs.withColumn(score_col, quality_score(docs, model, text_col))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
-from larder.llm.lineage import written
+from larder.llm.lineage import Passing, written
 from larder.llm.shingles import shingle_set
 from larder.sources.files import read_table
 
@@ -271,37 +271,38 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Equal sets are linked as they are; one of them stands for all.
     same = firsts.groupBy("identity", "size").agg(F.min("id").alias("a"))
     copies = firsts.select("id", "identity", "size").join(same, ["identity", "size"]).where("id <> a").select("a", F.col("id").alias("b"))
-    copies = written(copies)
-    single = firsts.join(copies, firsts["id"] == copies["b"], "left_anti")
-    shared = written(_groups(single.select("id", "size", "own", F.explode("rare").alias("shingle"))).unionByName(
-        _large_groups(single.select("id", "size", "own", F.explode("frequent").alias("shingle")))))
-
-    near = shared.select("id", "size", F.explode(F.array("typical", "other")).alias("other")).where("other.id <> id")
-    near = near.select("id", "size", F.col("other.id").alias("other"), F.col("other.size").alias("other_size"))
-    pairs = near.where(_similar("size", "other_size", percent)).select(
-        F.inline(F.array(_ordered("id", "size", "other", "other_size")))).distinct()
-    pairs = written(_plausible(pairs, sets, percent))
-    links = written(_links(texts, pairs, percent))
-
-    # Where over two documents share a shingle, some may not have been compared. Only members of different components
-    # still need to be, and one of the two is always outside the group's largest component.
-    component = connected_components(links)
-    crowd = shared.where("n > 2").select("shingle", "id", "size").join(component, F.col("id") == F.col("node"), "left")
-    crowd = crowd.select("shingle", "id", "size", F.coalesce("component", "id").alias("component"))
-    parts = crowd.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
-    crowd = crowd.join(largest.where("parts > 1"), "shingle").select("shingle", "id", "size", "component", "largest")
-    crowd = written(crowd.join(sets.select("id", F.col("brief").alias("parity")), "id"))
-    # The join itself rules pairs out by their brief fingerprints, so it makes no row for them.
-    rest = crowd.where("component <> largest").alias("x").join(crowd.alias("y"), "shingle").where(
-        (F.col("x.component") != F.col("y.component")) & _similar("x.size", "y.size", percent)
-        & _room(brief_difference(F.col("x.parity"), F.col("y.parity")), "x", "y", percent))
-    rest = rest.select(F.col("x.id").alias("id"), F.col("x.size").alias("size"), F.col("y.id").alias("other"), F.col("y.size").alias("other_size"))
-    rest = rest.select(F.inline(F.array(_ordered("id", "size", "other", "other_size")))).distinct()
-    rest = written(_plausible(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent))
-    links = links.unionByName(_links(texts, rest, percent)).unionByName(copies)
-
-    component = connected_components(links)
+    with Passing(docs.sparkSession) as passing:
+        copies = passing.written(copies)
+        single = firsts.join(copies, firsts["id"] == copies["b"], "left_anti")
+        shared = passing.written(_groups(single.select("id", "size", "own", F.explode("rare").alias("shingle"))).unionByName(
+            _large_groups(single.select("id", "size", "own", F.explode("frequent").alias("shingle")))))
+
+        near = shared.select("id", "size", F.explode(F.array("typical", "other")).alias("other")).where("other.id <> id")
+        near = near.select("id", "size", F.col("other.id").alias("other"), F.col("other.size").alias("other_size"))
+        pairs = near.where(_similar("size", "other_size", percent)).select(
+            F.inline(F.array(_ordered("id", "size", "other", "other_size")))).distinct()
+        pairs = passing.written(_plausible(pairs, sets, percent))
+        links = passing.written(_links(texts, pairs, percent))
+
+        # Where over two documents share a shingle, some may not have been compared. Only members of different components
+        # still need to be, and one of the two is always outside the group's largest component.
+        component = connected_components(links)
+        crowd = shared.where("n > 2").select("shingle", "id", "size").join(component, F.col("id") == F.col("node"), "left")
+        crowd = crowd.select("shingle", "id", "size", F.coalesce("component", "id").alias("component"))
+        parts = crowd.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+        largest = parts.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
+        crowd = crowd.join(largest.where("parts > 1"), "shingle").select("shingle", "id", "size", "component", "largest")
+        crowd = passing.written(crowd.join(sets.select("id", F.col("brief").alias("parity")), "id"))
+        # The join itself rules pairs out by their brief fingerprints, so it makes no row for them.
+        rest = crowd.where("component <> largest").alias("x").join(crowd.alias("y"), "shingle").where(
+            (F.col("x.component") != F.col("y.component")) & _similar("x.size", "y.size", percent)
+            & _room(brief_difference(F.col("x.parity"), F.col("y.parity")), "x", "y", percent))
+        rest = rest.select(F.col("x.id").alias("id"), F.col("x.size").alias("size"), F.col("y.id").alias("other"), F.col("y.size").alias("other_size"))
+        rest = rest.select(F.inline(F.array(_ordered("id", "size", "other", "other_size")))).distinct()
+        rest = passing.written(_plausible(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent))
+        links = links.unionByName(_links(texts, rest, percent)).unionByName(copies)
+
+        component = connected_components(links)
     return sets.join(component, sets["id"] == component["node"], "left").select(
         F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
@@ -310,7 +311,7 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The rows of ``docs`` with the smallest id of each group of similar documents, with all their columns."""
     groups = similar_groups(docs, id_col, text_col).where(F.col(id_col) != F.col("component_id"))
     dropped = groups.select(F.col(id_col).alias("dropped_id"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("dropped_id")), "left_anti")
+    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
