@@ -6,13 +6,15 @@ gives the candidates. To verify them the order is cut into fragments; the
 shingles that a pair has in common are counted fragment by fragment and added
 up, so no task needs whole sets.
 
-Links are needed only as far as they connect documents. A first round compares
-each document with two others per shared shingle, one of them the document with
-the fewest shingles of its own, which most members of a group of near copies
-resemble. The second round takes up whatever shares a shingle and is not
-connected yet, so no link between two components is lost. In both rounds a short
-fingerprint of each set gives a lower bound of the shingles that only one of two
-documents has, and texts are cut only for pairs that may be similar by this bound.
+Documents that share a shingle are all compared with each other where they are
+few. Where they are many, links are needed only as far as they connect documents.
+A first round then compares each document with two others per shingle, one of
+them the document with the fewest shingles of its own, which most members of a
+group of near copies resemble. The second round takes up whatever shares such a
+shingle and is not connected yet, so no link between two components is lost. In
+both rounds a short fingerprint of each set gives a lower bound of the shingles
+that only one of two documents has, and texts are cut only for pairs that may be
+similar by this bound.
 """
 
 from __future__ import annotations
@@ -189,10 +191,11 @@ def shared_shingles(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (columns ``a, b`` and others) whose fingerprints in ``sets`` don't rule them out."""
+    """Those of ``pairs`` (columns ``a, b``) whose sizes and fingerprints in ``sets`` don't rule them out, with ``size_a, size_b``."""
     ends = sets.select("id", "size", "parity")
     found = pairs.join(ends.alias("x"), F.col("a") == F.col("x.id")).join(ends.alias("y"), F.col("b") == F.col("y.id"))
-    return found.where(_may_be_similar("x", "y", percent)).select(*[pairs[c] for c in pairs.columns]).distinct()
+    return found.where(_similar("x.size", "y.size", percent) & _may_be_similar("x", "y", percent)).select(
+        "a", "b", F.col("x.size").alias("size_a"), F.col("y.size").alias("size_b")).distinct()
 
 
 def _links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -202,16 +205,14 @@ def _links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def _groups(places: DataFrame) -> DataFrame:
-    """Documents that share a rare shingle, each with the group's most typical document, the next smaller one and the size."""
+    """Documents that share a shingle (columns ``shingle, id``), each with the group's size ``n`` and up to ``FREQUENT - 1`` others before it."""
     group = Window.partitionBy("shingle")
-    return places.select(
-        "shingle", "id", "size", F.min(F.struct("own", "id", "size")).over(group).alias("typical"),
-        F.lag(F.struct("id", "size")).over(group.orderBy("size", "id")).alias("other"), F.count("*").over(group).alias("n"),
-    ).where("n > 1").withColumn("typical", _without_order("typical"))
+    before = [F.lag("id", i).over(group.orderBy("id")) for i in range(1, FREQUENT)]
+    return places.select("shingle", "id", F.count("*").over(group).alias("n"), F.array_compact(F.array(*before)).alias("before")).where("n > 1")
 
 
 def _large_groups(places: DataFrame) -> DataFrame:
-    """The same for frequent shingles, with the largest document instead of the next smaller one.
+    """Documents that share a shingle with many, each with the group's most typical document, its largest one and its size.
 
     Groups are summed up before the shuffle, and a join that Spark can split
     brings the sums back.
@@ -226,14 +227,6 @@ def _without_order(document: str) -> Column:
     return F.struct(F.col(document)["id"].alias("id"), F.col(document)["size"].alias("size"))
 
 
-def _ordered(node: str, size: str, other: str, other_size: str) -> Column:
-    """A pair with the smaller id first."""
-    return F.when(F.col(node) < F.col(other), F.struct(
-        F.col(node).alias("a"), F.col(other).alias("b"), F.col(size).alias("size_a"), F.col(other_size).alias("size_b"),
-    )).otherwise(F.struct(
-        F.col(other).alias("a"), F.col(node).alias("b"), F.col(other_size).alias("size_a"), F.col(size).alias("size_b")))
-
-
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``id_col, n_shingles, component_id`` for every document.
@@ -274,17 +267,19 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     with Passing(docs.sparkSession) as passing:
         copies = passing.written(copies)
         single = firsts.join(copies, firsts["id"] == copies["b"], "left_anti")
-        shared = passing.written(_groups(single.select("id", "size", "own", F.explode("rare").alias("shingle"))).unionByName(
-            _large_groups(single.select("id", "size", "own", F.explode("frequent").alias("shingle")))))
-
-        near = shared.select("id", "size", F.explode(F.array("typical", "other")).alias("other")).where("other.id <> id")
-        near = near.select("id", "size", F.col("other.id").alias("other"), F.col("other.size").alias("other_size"))
-        pairs = near.where(_similar("size", "other_size", percent)).select(
-            F.inline(F.array(_ordered("id", "size", "other", "other_size")))).distinct()
+        small = passing.written(_groups(single.select("id", F.explode("rare").alias("shingle"))))
+        # Near copies share many shingles, so the same documents before one are taken once.
+        near = small.where(F.col("n") <= FREQUENT).select("id", "before").distinct().select(F.explode("before").alias("a"), F.col("id").alias("b"))
+        known = single.select("id", "size", "own")
+        large = single.select("id", "size", "own", F.explode("frequent").alias("shingle")).unionByName(
+            small.where(F.col("n") > FREQUENT).select("id", "shingle").join(known, "id"))
+        shared = passing.written(_large_groups(large))
+        star = shared.select("id", F.explode(F.array("typical.id", "other.id")).alias("other")).where("other <> id")
+        pairs = near.unionByName(star.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))).distinct()
         pairs = passing.written(_plausible(pairs, sets, percent))
         links = passing.written(_links(texts, pairs, percent))
 
-        # Where over two documents share a shingle, some may not have been compared. Only members of different components
+        # Where many documents share a shingle, some may not have been compared. Only members of different components
         # still need to be, and one of the two is always outside the group's largest component.
         component = connected_components(links)
         crowd = shared.where("n > 2").select("shingle", "id", "size").join(component, F.col("id") == F.col("node"), "left")
@@ -297,8 +292,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         rest = crowd.where("component <> largest").alias("x").join(crowd.alias("y"), "shingle").where(
             (F.col("x.component") != F.col("y.component")) & _similar("x.size", "y.size", percent)
             & _room(brief_difference(F.col("x.parity"), F.col("y.parity")), "x", "y", percent))
-        rest = rest.select(F.col("x.id").alias("id"), F.col("x.size").alias("size"), F.col("y.id").alias("other"), F.col("y.size").alias("other_size"))
-        rest = rest.select(F.inline(F.array(_ordered("id", "size", "other", "other_size")))).distinct()
+        rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
         rest = passing.written(_plausible(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent))
         links = links.unionByName(_links(texts, rest, percent)).unionByName(copies)
 
