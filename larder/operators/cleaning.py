@@ -46,28 +46,30 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.filter(all_present(cols, df))
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
+def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None, count_as: str | None = None) -> DataFrame:
     """Keep one row per distinct ``keys``, compared exactly.
 
     Null keys equal each other, so all rows with a null key form one group.
     The survivor is the first row under ``order_by`` followed by the other
     non-key columns, ascending, nulls first. Column order is preserved.
-    Non-key columns must be orderable (no maps).
+    Non-key columns must be orderable (no maps). ``count_as`` adds a column
+    with the number of rows that each survivor stands for.
     """
     keys = list(keys)
     missing = [k for k in keys if k not in df.columns]
     if missing:
         raise ValueError("unknown dedup key: " + ", ".join(missing))
     others = [c for c in df.columns if c not in keys]
-    if not others:
+    if not others and not count_as:
         return df.distinct()
     first = [c for c in (order_by or []) if c in others]
     ordered = first + [c for c in others if c not in first]
-    kept = df.groupBy(*[column(k) for k in keys]).agg(
-        F.min(F.struct(*[column(c) for c in ordered])).alias(_KEEP)
-    )
+    first_row = [F.min(F.struct(*[column(c) for c in ordered])).alias(_KEEP)] if ordered else []
+    counted = [F.count(F.lit(1)).alias(count_as)] if count_as else []
+    kept = df.groupBy(*[column(k) for k in keys]).agg(*first_row, *counted)
     return kept.select(
-        *[column(c) if c in keys else F.col(_KEEP).getField(c).alias(c) for c in df.columns]
+        *[column(c) if c in keys else F.col(_KEEP).getField(c).alias(c) for c in df.columns],
+        *([column(count_as)] if count_as else []),
     )
 
 

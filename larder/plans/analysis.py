@@ -20,9 +20,9 @@ from larder.operators.columns import keep_columns, normalize_names
 from larder.operators.reports import brand_counts, category_stats, top_k, top_per_group
 from larder.plans import sql_text as sql
 from larder.plans.catalog import read_products, typed_products
-from larder.plans.cleaning import clean_rows, run_cleaning
+from larder.plans.cleaning import clean_rows, open_cleaned, run_cleaning
 from larder.plans.extract import one_per_barcode
-from larder.sources.files import job_output_dir
+from larder.sources.files import job_output_dir, read_parquet, write_parquet
 
 MIN_CATEGORY_SIZE = 50
 
@@ -60,6 +60,17 @@ def nutrition_reports_of(cleaned: DataFrame, min_count: int = MIN_CATEGORY_SIZE,
     )
 
 
+def run_analysis(spark: SparkSession, saved: str, path: str) -> NutritionReports:
+    """The three reports on the cleaned table saved at ``saved``, without cleaning again.
+
+    They are written as Parquet below ``path``, in ``most_caloric``, ``brands`` and
+    ``category_stats``, replacing earlier output, and returned as read back.
+    """
+    made = nutrition_reports_of(open_cleaned(spark, saved), sort=False)
+    return NutritionReports(**{
+        name: read_parquet(spark, write_parquet(report, f"{path}/{name}")) for name, report in vars(made).items()})
+
+
 def reports_as_one_table(reports: NutritionReports) -> DataFrame:
     """The three reports stacked in one table, tagged by a ``report`` column."""
     parts = [
@@ -80,7 +91,7 @@ def nutrition_reports(spark: SparkSession, tables_dir: str, output_dir: str | No
     The hand-off has many part files, so that many tasks write and read it.
     """
     path = job_output_dir(spark, "nutrition_reports", output_dir)
-    handoff = run_cleaning(spark, read_products(spark, tables_dir), path, single_file=False).cleaned
+    handoff = run_cleaning(spark, read_products(spark, tables_dir), path, single_file=False).handoff
     return reports_as_one_table(nutrition_reports_of(handoff, sort=False))
 
 

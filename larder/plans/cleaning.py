@@ -2,13 +2,13 @@
 
 Steps: keep the ten nutrition columns that exist, drop rows without a name or
 a category, type the measures, keep one row per (product_name, categories),
-and write the result as one CSV file with a header. Row counts per stage and
-rows per category are reported alongside.
+save the result as Parquet, and from there write one CSV file with a header. Row
+counts per stage and rows per category are reported alongside.
 
-Plan shape: one scan with pushed ``IsNotNull`` filters, one shuffle on the two
-keys (partially aggregated in every map task), then one shuffle into the
-single output file. Reports derived from the cleaned rows reuse the same
-deterministic survivors, so they agree with the written file.
+Plan shape: one scan with pushed ``IsNotNull`` filters and one shuffle on the two
+keys (partially aggregated in every map task) make the Parquet copy. All else
+comes from that copy, which also holds how many listings each row stands for;
+only the number of raw rows is asked of the input once more.
 """
 
 from __future__ import annotations
@@ -24,11 +24,16 @@ from larder.operators.columns import keep_columns
 from larder.operators.reports import stage_table, top_k, value_counts
 from larder.plans import sql_text as sql
 from larder.plans.catalog import NUTRITION_COLUMNS, NUTRITION_KEYS, read_products, typed_products
-from larder.sources.files import job_output_dir, read_csv, record_report, write_csv
+from larder.sources.files import job_output_dir, read_csv, read_parquet, record_report, write_csv, write_parquet
 
 
-def clean_rows(raw: DataFrame) -> DataFrame:
-    """The cleaned nutrition rows, as a lazy plan.
+CLEANING_STAGES = [("raw", "raw"), ("complete", "complete"), ("deduplicated", "deduplicated")]
+# Column of the saved rows: how many complete listings each stands for.
+LISTINGS = "listing_count"
+
+
+def clean_rows(raw: DataFrame, count_as: str | None = None) -> DataFrame:
+    """The cleaned nutrition rows, as a lazy plan; ``count_as`` adds how many listings each stands for.
 
     Complete means product_name and categories are non-null; blank text
     counts as present. Keys compare exactly. The survivor of each pair is the
@@ -37,7 +42,7 @@ def clean_rows(raw: DataFrame) -> DataFrame:
     """
     kept = keep_columns(raw, NUTRITION_COLUMNS, skip_missing=True)
     complete = drop_incomplete(kept, NUTRITION_KEYS)
-    return dedupe(typed_products(complete), NUTRITION_KEYS)
+    return dedupe(typed_products(complete), NUTRITION_KEYS, count_as=count_as)
 
 
 def cleaning_stage_counts(raw: DataFrame) -> DataFrame:
@@ -54,7 +59,7 @@ def cleaning_stage_counts(raw: DataFrame) -> DataFrame:
         F.sum(F.when(complete, F.col("n"))).alias("complete"),
         F.count_if(complete).alias("deduplicated"),
     )
-    return stage_table(totals, [("raw", "raw"), ("complete", "complete"), ("deduplicated", "deduplicated")])
+    return stage_table(totals, CLEANING_STAGES)
 
 
 def most_frequent_first() -> list:
@@ -69,10 +74,12 @@ def category_counts(cleaned: DataFrame, sort: bool = True) -> DataFrame:
 
 @dataclass(frozen=True)
 class CleaningRun:
-    """What one run of the cleaning job produced."""
+    """What one run of the cleaning job produced; ``saved`` is the path that later jobs start from."""
 
     path: str
+    saved: str
     cleaned: DataFrame
+    handoff: DataFrame
     stage_counts: DataFrame
     category_counts: DataFrame
 
@@ -80,19 +87,27 @@ class CleaningRun:
 def run_cleaning(spark: SparkSession, raw: DataFrame, path: str, single_file: bool = True) -> CleaningRun:
     """Clean ``raw`` into the job folder ``path``, replacing earlier output.
 
-    ``path/nutrition`` receives the cleaned rows as CSV with a header (one
-    part file by default, as a hand-off; pass ``single_file=False`` for large
-    outputs), read back with declared types as ``cleaned``.
-    ``path/stage_counts`` and ``path/category_counts`` record the row count
+    ``path/cleaned`` receives the cleaned rows as Parquet in many parts, read
+    back as ``cleaned``, and ``path/nutrition`` the same as CSV with a header (one
+    part file by default; pass ``single_file=False`` for large outputs), read
+    back with declared types as ``handoff``. ``path/stage_counts`` and ``path/category_counts`` record the row count
     after each stage and the cleaned rows per category, as JSON Lines.
     """
-    rows = clean_rows(raw)
+    saved = write_parquet(clean_rows(raw, count_as=LISTINGS), f"{path}/cleaned")
+    rows = open_cleaned(spark, saved)
     write_csv(rows, f"{path}/nutrition", single_file=single_file)
-    written = read_csv(spark, f"{path}/nutrition", rows.schema)
-    counts = record_report(spark, cleaning_stage_counts(raw), f"{path}/stage_counts", [F.col("step")])
+    handoff = read_csv(spark, f"{path}/nutrition", rows.schema)
+    totals = read_parquet(spark, saved).agg(
+        F.lit(raw.count()).alias("raw"), F.sum(LISTINGS).alias("complete"), F.count(F.lit(1)).alias("deduplicated"))
+    counts = record_report(spark, stage_table(totals, CLEANING_STAGES), f"{path}/stage_counts", [F.col("step")])
     categories = record_report(spark, category_counts(rows, sort=False), f"{path}/category_counts",
                                most_frequent_first())
-    return CleaningRun(path, written, counts, categories)
+    return CleaningRun(path, saved, rows, handoff, counts, categories)
+
+
+def open_cleaned(spark: SparkSession, saved: str) -> DataFrame:
+    """The cleaned rows that an earlier run of the cleaning job saved."""
+    return read_parquet(spark, saved).drop(LISTINGS)
 
 
 def clean_nutrition(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,7 +119,7 @@ def clean_nutrition(spark: SparkSession, tables_dir: str, output_dir: str | None
 def clean_csv_handoff(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaned table as the analysis job receives it: one CSV read back."""
     path = job_output_dir(spark, "clean_csv_handoff", output_dir)
-    return run_cleaning(spark, read_products(spark, tables_dir), path).cleaned
+    return run_cleaning(spark, read_products(spark, tables_dir), path).handoff
 
 
 def clean_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

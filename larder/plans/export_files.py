@@ -1,4 +1,4 @@
-"""Jobs over raw export files: parsing, header checks, and the two main jobs.
+"""Jobs over raw export files: parsing, header checks, faults, and the two main jobs.
 
 The cleaning and extract jobs accept parsed export rows just as they accept
 the product table: parsing yields the same column names, already typed.
@@ -6,14 +6,17 @@ the product table: parsing yields the same column names, already typed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.plans import sql_text as sql
 from larder.plans.catalog import COLUMN_TYPES_TABLE, EXPORT_LINES_TABLE
-from larder.plans.cleaning import run_cleaning
+from larder.plans.cleaning import CleaningRun, run_cleaning
 from larder.plans.extract import EXTRACT_INPUT, run_extract
-from larder.sources.export_lines import ParsedExport, header_names, missing_required, parse_export, read_column_types
-from larder.sources.files import job_output_dir, read_table
+from larder.sources.export_lines import (ParsedExport, export_faults, header_names, missing_required, parse_export,
+                                         read_column_types, read_export_files)
+from larder.sources.files import job_output_dir, read_parquet, read_table, write_parquet
 
 
 def parsed_export(spark: SparkSession, tables_dir: str) -> ParsedExport:
@@ -58,6 +61,23 @@ def catalog_extract_from_lines(spark: SparkSession, tables_dir: str, output_dir:
     return run_extract(spark, export_rows(spark, tables_dir), path, raw_dump=False).extract
 
 
+def export_faults_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Everything that parsing the export files skips, cuts, pads or turns into null, written as a table."""
+    path = job_output_dir(spark, "export_faults", output_dir)
+    lines = read_table(spark, tables_dir, EXPORT_LINES_TABLE)
+    declared = read_column_types(read_table(spark, tables_dir, COLUMN_TYPES_TABLE))
+    return read_parquet(spark, write_parquet(export_faults(lines, declared), path))
+
+
+def clean_files(spark: SparkSession, paths: Sequence[str], column_types: DataFrame, path: str) -> CleaningRun:
+    """The cleaning job on the export files at ``paths``, each read by its own header, into the job folder ``path``.
+
+    The analysis (:func:`larder.plans.analysis.run_analysis`) starts from the ``saved`` path of the result alone.
+    """
+    rows = parse_export(read_export_files(spark, paths), read_column_types(column_types)).rows
+    return run_cleaning(spark, rows.drop("file_name", "line_no"), path)
+
+
 # DuckDB SQL over the export tables stating what the export reports return.
 # DuckDB's regular expressions have no look-behind, so this tokenizer takes
 # each field with the tab that ends it and stops at the first field that
@@ -124,8 +144,9 @@ split AS (
   SELECT file_name, line_no,
          list_transform(toks[1:coalesce(list_position(ends, ''), len(toks))],
            lambda t: nullif(CASE WHEN NOT starts_with(t, '"') THEN t
-                            WHEN regexp_matches(t, '^"[^"]*"') THEN regexp_extract(t, '^"([^"]*)"', 1)
-                            ELSE substring(t, 2) END, '')) AS fields
+                            WHEN regexp_matches(t, '^"[^"]*" *$') THEN regexp_extract(t, '^"([^"]*)" *$', 1)
+                            WHEN regexp_matches(t, '^"[^"]*$') THEN substring(t, 2)
+                            ELSE t END, '')) AS fields
   FROM tokens
 ),
 parsed AS (
@@ -143,3 +164,28 @@ SELECT * FROM cleaned"""
 CATALOG_EXTRACT_FROM_LINES_SQL = f"""WITH {_PARSED_CTE},
 {sql.extract_survivors_cte(source="parsed", columns=EXTRACT_INPUT)}
 SELECT code, product_name, brands, categories, countries FROM survivors WHERE {sql.ACTIVE_CONDITION}"""
+
+
+_MEASURED = [(n, k) for n, k in _DECLARED if k != "string"]
+
+EXPORT_FAULTS_SQL = f"""WITH {_PARSED_CTE},
+counted AS (
+  SELECT s.file_name, s.line_no, s.fields, u.names FROM split s JOIN usable u ON s.file_name = u.file_name
+),
+bad AS ({" UNION ALL ".join(
+    f"SELECT file_name, line_no, 'bad_value' AS fault, '{n}' AS column_name, fields[list_position(names, '{n}')] AS value "
+    f"FROM counted WHERE fields[list_position(names, '{n}')] IS NOT NULL AND ({_typed_field(n, k).rsplit(' AS ', 1)[0]}) IS NULL"
+    for n, k in _MEASURED)})
+SELECT file_name, 1 AS line_no, 'header_collision' AS fault, NULL AS column_name, NULL AS value
+FROM header_lists WHERE len(list_distinct(names)) < len(names)
+UNION ALL
+SELECT file_name, line_no, CASE WHEN len(fields) < len(names) THEN 'missing_fields' ELSE 'extra_fields' END, NULL, NULL
+FROM counted WHERE len(fields) <> len(names)
+UNION ALL
+SELECT file_name, line_no, fault, column_name, value FROM bad"""
+
+FILE_NUTRIENT_STATS_SQL = f"""WITH {_PARSED_CTE},
+{sql.cleaned_rows_cte(source="parsed", typed_source=True)}
+SELECT categories, avg(sodium_100g) AS avg_sodium, avg(sugars_100g) AS avg_sugars, avg(fat_100g) AS avg_fat,
+       avg(proteins_100g) AS avg_proteins, count(*) AS product_count
+FROM cleaned GROUP BY categories HAVING count(*) >= 50"""

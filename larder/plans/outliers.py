@@ -4,6 +4,8 @@ Steps: keep rows with a name, category, nutrient JSON and packaging; parse
 the JSON; keep sodium from 0 to 1000 mg (bounds included); keep one row per
 (product_name, code); write Parquet. Stage counts come from one aggregate
 over the same keys.
+
+A second job judges each nutrient by the usual range of the listing's own category.
 """
 
 from __future__ import annotations
@@ -14,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.nutrition import parse_nutrients
+from larder.functions.text import is_present
 from larder.operators.cleaning import all_present, dedupe, drop_incomplete, within_range
+from larder.operators.quantiles import group_quantiles
 from larder.operators.reports import stage_table
 from larder.plans import sql_text as sql
-from larder.plans.catalog import read_products
+from larder.plans.catalog import read_products, typed_products
 from larder.plans.normalization import with_nutrients
 from larder.sources.files import job_output_dir, read_parquet, record_report, write_parquet
 
@@ -85,6 +89,34 @@ def outlier_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlier_stage_counts_of(read_products(spark, tables_dir))
 
 
+MEASURES = ["sodium_100g", "sugars_100g", "fat_100g", "proteins_100g"]
+# How many times the middle half's width a value may lie outside of it.
+USUAL_RANGE = 3.0
+
+
+def outliers_by_category(raw: DataFrame, min_count: int = 50, usual: float = USUAL_RANGE) -> DataFrame:
+    """``(code, product_name, categories, measure, value, lower_limit, upper_limit)`` of values unusual for their category.
+
+    The limits lie ``usual`` times the distance of both quartiles outside them.
+    Only measures with at least ``min_count`` values in the category are judged.
+    A listing has one row for each unusual measure, a repeated one repeated rows.
+    """
+    typed = typed_products(raw).where(is_present("categories")).select("code", "product_name", "categories", *MEASURES)
+    values = typed.unpivot(["code", "product_name", "categories"], MEASURES, "measure", "value").where("value is not null")
+    quartiles = group_quantiles(values, ["categories", "measure"], "value", [0.25, 0.75], min_count)
+    q1, q3 = F.col("quantiles")[0], F.col("quantiles")[1]
+    limits = quartiles.select(
+        "categories", "measure", (q1 - usual * (q3 - q1)).alias("lower_limit"), (q3 + usual * (q3 - q1)).alias("upper_limit"))
+    unusual = (F.col("value") < F.col("lower_limit")) | (F.col("value") > F.col("upper_limit"))
+    return values.join(limits, ["categories", "measure"]).where(unusual).select(
+        "code", "product_name", "categories", "measure", "value", "lower_limit", "upper_limit")
+
+
+def category_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose nutrients lie far outside the usual range of their category."""
+    return outliers_by_category(read_products(spark, tables_dir))
+
+
 # DuckDB SQL over the product table stating what the outlier reports return.
 _OUTLIER_PARSED = f"""parsed AS (
   SELECT *, {", ".join(f"{sql.json_number('nutriments', n)} AS {n}" for n in ("sodium", "sugars", "fat", "proteins"))}
@@ -106,3 +138,14 @@ SELECT CAST(1 AS INTEGER) AS step, 'raw' AS stage, count(*) AS row_count FROM fo
 UNION ALL SELECT 2, 'complete', count(*) FROM parsed
 UNION ALL SELECT 3, 'in_range', count(*) FROM in_range
 UNION ALL SELECT 4, 'deduplicated', count(*) FROM (SELECT DISTINCT product_name, code FROM in_range)"""
+
+CATEGORY_OUTLIERS_SQL = f"""WITH measured AS ({" UNION ALL ".join(
+    f"SELECT code, product_name, categories, '{m}' AS measure, {sql.decimal(m)} AS value FROM food_products WHERE categories IS NOT NULL"
+    for m in MEASURES)}),
+quartiles AS (
+  SELECT categories, measure, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.75) AS q3
+  FROM measured WHERE value IS NOT NULL GROUP BY ALL HAVING count(*) >= 50
+),
+limits AS (SELECT categories, measure, q1 - 3 * (q3 - q1) AS lower_limit, q3 + 3 * (q3 - q1) AS upper_limit FROM quartiles)
+SELECT code, product_name, categories, measure, value, lower_limit, upper_limit
+FROM measured JOIN limits USING (categories, measure) WHERE value < lower_limit OR value > upper_limit"""

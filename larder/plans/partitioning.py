@@ -9,12 +9,17 @@ Writing rebalances rows on (label, year): each folder is written as one
 file, and adaptive execution splits a folder that holds a large share of the
 rows over several writer tasks instead of leaving it to one. Reading one label and year back lists and
 reads only that folder.
+
+A later delivery is merged into a saved catalogue by rewriting only the folders
+whose rows change. A folder that loses its last row is not deleted: it gets a
+placeholder row, marked in the column ``emptied``, which the readers here leave out.
 """
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +29,8 @@ from pyspark.errors import AnalysisException
 from larder.functions.columns import column
 from larder.functions.records import creation_year
 from larder.functions.text import sanitize_label
-from larder.operators.columns import require_columns, normalize_names
+from larder.operators.cleaning import drop_incomplete
+from larder.operators.columns import normalize_names, require_columns
 from larder.plans import sql_text as sql
 from larder.plans.catalog import read_products
 from larder.plans.extract import EXTRACT_REQUIRED, one_per_barcode
@@ -35,8 +41,15 @@ SLICE_LABEL = "Snacks Sweet snacks Biscuits"
 SLICE_YEAR = 2020
 
 
-def partitioned_rows(raw: DataFrame) -> DataFrame:
-    """Every column of the surviving listings, categories as labels, plus ``year``.
+def newest_per_barcode(rows: DataFrame) -> DataFrame:
+    """The latest created row of each barcode, a null time being the earliest; null barcodes form one group."""
+    others = [c for c in rows.columns if c not in ("code", "created_datetime")]
+    newest = rows.groupBy("code").agg(F.max(F.struct(*[column(c) for c in ("created_datetime", *others)])).alias("_newest"))
+    return newest.select("code", "_newest.*").select(*[column(c) for c in rows.columns])
+
+
+def partitioned_rows(raw: DataFrame, pick: Callable[[DataFrame], DataFrame] = one_per_barcode) -> DataFrame:
+    """Every column of the surviving listings, categories as labels, plus ``year``; ``pick`` keeps one row per barcode.
 
     Raises ``ValueError`` naming all missing required columns before any
     data is read. ``year`` is null when ``created_datetime`` is absent.
@@ -48,7 +61,7 @@ def partitioned_rows(raw: DataFrame) -> DataFrame:
     else:
         year = F.lit(None).cast("int")
     with_year = tidy.withColumn("year", year)
-    survivors = one_per_barcode(with_year)
+    survivors = pick(drop_incomplete(with_year, EXTRACT_REQUIRED))
     return survivors.withColumn("categories", sanitize_label("categories"))
 
 
@@ -56,6 +69,8 @@ def partitioned_rows(raw: DataFrame) -> DataFrame:
 FOLDER_BYTES = 240
 # Column of the full label where the folder has a shorter name.
 FULL_LABEL = "full_label"
+# True in the placeholder row of a folder without listings.
+EMPTIED = "emptied"
 
 
 def folder_label(label: str) -> str:
@@ -81,6 +96,10 @@ def is_plain(label: str) -> bool:
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+def _listings(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(EMPTIED).isNull()).drop(EMPTIED)
+
+
 @dataclass(frozen=True)
 class PartitionRun:
     """What one run of the partition job produced."""
@@ -95,13 +114,17 @@ class PartitionRun:
         An empty label and a null year read back as null, because a folder
         cannot be named by empty text.
         """
-        back = read_parquet(spark, self.path, self.written_schema)
+        back = self.read_folders(spark)
         back = back.withColumn("categories", F.coalesce(FULL_LABEL, "categories"))
         return back.select(*[column(c) for c in self.schema.fieldNames()])
 
+    def read_folders(self, spark: SparkSession) -> DataFrame:
+        """The rows as written: ``categories`` names the folder, long labels stand in full beside it."""
+        return _listings(read_parquet(spark, self.path, self.written_schema))
+
     @property
     def written_schema(self) -> T.StructType:
-        return T.StructType([*self.schema.fields, T.StructField(FULL_LABEL, T.StringType())])
+        return T.StructType([*self.schema.fields, T.StructField(FULL_LABEL, T.StringType()), T.StructField(EMPTIED, T.BooleanType())])
 
     def read_slice(self, spark: SparkSession, label: str, year: int | None) -> DataFrame:
         """Rows of one label and year, listing and reading only that folder."""
@@ -111,7 +134,7 @@ class PartitionRun:
             return partition_slice(self.read(spark), label, year)
         folder = f"{self.path}/categories={label_dir}/year={year_dir}"
         try:
-            back = spark.read.schema(self.schema).option("basePath", self.path).parquet(folder)
+            back = _listings(spark.read.schema(self.written_schema).option("basePath", self.path).parquet(folder))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err):
                 raise
@@ -124,14 +147,54 @@ def open_partitioned(spark: SparkSession, path: str) -> PartitionRun:
     """The catalogue that an earlier run of the partition job wrote at ``path``."""
     found = spark.read.option("basePath", path).parquet(path).schema
     types = {"categories": T.StringType(), "year": T.IntegerType()}
-    names = [n for n in found.fieldNames() if n != FULL_LABEL]
+    names = [n for n in found.fieldNames() if n not in (FULL_LABEL, EMPTIED)]
     schema = T.StructType([T.StructField(n, types.get(n, found[n].dataType)) for n in names])
-    return PartitionRun(path, schema, read_parquet(spark, path, schema))
+    run = PartitionRun(path, schema, spark.createDataFrame([], schema))
+    return replace(run, rows=run.read(spark))
+
+
+def _in_folders(rows: DataFrame, folders: DataFrame) -> DataFrame:
+    """The rows of some folders. Spark reads only these, and those without a label or year."""
+    named = F.col("categories").isNotNull() & F.col("year").isNotNull()
+    others = folders.where(~named).select(F.col("categories").alias("_label"), F.col("year").alias("_year"))
+    same = F.col("categories").eqNullSafe(F.col("_label")) & F.col("year").eqNullSafe(F.col("_year"))
+    return rows.where(named).join(folders.where(named), PARTITION_COLUMNS, "left_semi").select(*rows.columns).unionByName(
+        rows.where(~named).join(others, same, "left_semi"))
 
 
-def run_partitioning(spark: SparkSession, raw: DataFrame, path: str) -> PartitionRun:
+def update_partitioned(spark: SparkSession, path: str, delivery: DataFrame, staging: str) -> PartitionRun:
+    """Merge the raw listings of ``delivery`` into the catalogue saved at ``path``.
+
+    Per barcode the delivery's newest listing replaces the saved one, wherever
+    that lies; other rows stay. Only folders that lose or gain rows are written
+    again, first to the new folder ``staging``, so that a failure on the way leaves
+    the catalogue as it was. Updates of one catalogue must not run side by side.
+    """
+    run = open_partitioned(spark, path)
+    labelled = with_folder_labels(partitioned_rows(delivery, newest_per_barcode))
+    labelled = labelled.withColumn("categories", F.nullif("categories", F.lit("")))
+    new = read_parquet(spark, write_parquet(labelled, f"{staging}/delivery"))
+    saved = run.read_folders(spark)
+    codes = new.select(F.col("code").alias("_code"))
+    replaced = saved.join(codes, F.col("code").eqNullSafe(F.col("_code")), "left_semi").select(*PARTITION_COLUMNS)
+    folders = read_parquet(spark, write_parquet(
+        replaced.unionByName(new.select(*PARTITION_COLUMNS)).distinct(), f"{staging}/folders"))
+    staying = _in_folders(saved, folders).join(codes, F.col("code").eqNullSafe(F.col("_code")), "left_anti")
+    rows = read_parquet(spark, write_parquet(staying.unionByName(new, allowMissingColumns=True), f"{staging}/rows"))
+    # Every folder to write has a row, be it a placeholder.
+    filled = rows.select(F.col("categories").alias("_label"), F.col("year").alias("_year")).distinct()
+    emptied = folders.join(filled, F.col("categories").eqNullSafe(F.col("_label")) & F.col("year").eqNullSafe(F.col("_year")), "left_anti")
+    rows = rows.unionByName(emptied.withColumn(EMPTIED, F.lit(True)), allowMissingColumns=True)
+    (rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy").partitionBy(*PARTITION_COLUMNS).parquet(path))
+    spark.catalog.refreshByPath(path)
+    return open_partitioned(spark, path)
+
+
+def run_partitioning(spark: SparkSession, raw: DataFrame, path: str,
+                     pick: Callable[[DataFrame], DataFrame] = one_per_barcode) -> PartitionRun:
     """Write the partitioned catalogue at ``path``, replacing earlier output."""
-    rows = partitioned_rows(raw)
+    rows = partitioned_rows(raw, pick)
     write_parquet(with_folder_labels(rows), path, partition_by=PARTITION_COLUMNS, compression="snappy")
     return PartitionRun(path, rows.schema, rows)
 

@@ -19,7 +19,9 @@ def test_cleaning_job_records_its_reports(spark, tables, out_dir):
     run = cleaning.run_cleaning(spark, read_products(spark, tables), out_dir)
     assert as_set(run.stage_counts) == as_set(cleaning.clean_stage_counts(spark, tables))
     assert as_set(run.category_counts) == as_set(cleaning.clean_category_counts(spark, tables))
-    assert sorted(os.listdir(out_dir)) == ["category_counts", "nutrition", "stage_counts"]
+    assert sorted(os.listdir(out_dir)) == ["category_counts", "cleaned", "nutrition", "stage_counts"]
+    assert as_set(run.cleaned) == as_set(run.handoff)
+    assert len([f for f in os.listdir(f"{out_dir}/nutrition") if f.startswith("part-")]) == 1
 
 
 def test_extract_job_records_its_reports(spark, tables, out_dir):

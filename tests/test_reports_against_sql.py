@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import pytest
 
-from larder.plans import (analysis, cleaning, export_files, extract, normalization, outliers, partitioning, profiling,
-                          variants)
+from larder.plans import (analysis, cleaning, export_files, extract, normalization, outliers, partitioning, products,
+                          profiling, variants)
 from oracle import assert_same_rows, assert_sorted_desc
 
 # name, report function, SQL, column the rows must be sorted on (descending)
@@ -46,6 +46,9 @@ REPORTS = [
      export_files.CLEAN_NUTRITION_FROM_LINES_SQL, None),
     ("catalog_extract_from_lines", export_files.catalog_extract_from_lines,
      export_files.CATALOG_EXTRACT_FROM_LINES_SQL, None),
+    ("export_faults", export_files.export_faults_report, export_files.EXPORT_FAULTS_SQL, None),
+    ("merged_products", products.merged_products, products.MERGED_PRODUCTS_SQL, None),
+    ("category_outliers", outliers.category_outliers, outliers.CATEGORY_OUTLIERS_SQL, None),
     ("nutrition_reports", analysis.nutrition_reports, analysis.NUTRITION_REPORTS_SQL, None),
     ("most_caloric_per_category", analysis.most_caloric_per_category,
      analysis.MOST_CALORIC_PER_CATEGORY_SQL, None),

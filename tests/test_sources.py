@@ -138,8 +138,9 @@ def walked_fields(line: str) -> list[str | None]:
             if close < 0:
                 fields.append(line[i + 1:])
                 break
-            fields.append(line[i + 1:close])
             tab = line.find("\t", close + 1)
+            behind = line[close + 1:tab if tab >= 0 else n]
+            fields.append(line[i:close + 1] + behind if behind.strip(" ") else line[i + 1:close])
             if tab < 0:
                 break
             i = tab + 1
@@ -175,8 +176,9 @@ EXPORT_FILES = {
               "5\tMilk\tE\t1,5\tn/a\t2020-01-02T03:04:05Z\textra\tfields\r",
               "5\tMilk\tE\t1,5\tn/a\t2020-01-02T03:04:05Z\textra\tfields\r",
               "\t\t\t\t\t",
-              "6\t\"\"\tF\t\"9\"junk\t1",
-              "7\tG\t\"open\tto the end\t"],
+              "6\t\"\"\tF\t\"9\"  \t1",
+              "7\tG\t\"open\tto the end\t",
+              "8\t\"abc\"def\t\"a\tb\"c\t"],
     "b.tsv": [" product name \tcode\tenergy-kcal_100g\tsodium.100g",
               "Bread\t10\t250\t0.5",
               "\"quoted name\"\t11\t\t"],
@@ -219,13 +221,14 @@ def test_parse_export_matches_a_character_walk(spark, export_lines):
         assert (r.code, r.product_name, r.brands) == e[2:5], e
     assert got[("a.tsv", 3)].product_name == "Jam\tjar" and got[("a.tsv", 3)].sodium_100g == 0.2
     assert got[("a.tsv", 3)].created_datetime == dt.datetime(2020, 1, 2, 2, 4, 5)
-    assert got[("a.tsv", 5)].product_name == "unclosed\tC\t{" and got[("a.tsv", 5)].created_datetime is None
+    assert got[("a.tsv", 5)].product_name == '"unclosed\tC\t{"sodium":1}' and got[("a.tsv", 5)].brands == "7" and got[("a.tsv", 5)].created_datetime is None
     assert got[("a.tsv", 6)].product_name == '12" pizza' and got[("a.tsv", 6)].sodium_100g is None
     assert got[("a.tsv", 7)].sodium_100g is None and got[("a.tsv", 7)].nutriscore_score is None
     assert got[("a.tsv", 9)].code is None
     assert got[("a.tsv", 10)].product_name is None and got[("a.tsv", 10)].sodium_100g == 9.0
     assert got[("a.tsv", 11)].sodium_100g is None and got[("a.tsv", 11)].nutriscore_score is None
     assert got[("a.tsv", 11)].brands == "open\tto the end\t"
+    assert got[("a.tsv", 12)].product_name == '"abc"def' and got[("a.tsv", 12)].brands == '"a\tb"c'
     assert got[("b.tsv", 2)].product_name == "Bread" and got[("b.tsv", 2)].code == "10"
     assert got[("b.tsv", 2)].sodium_100g == 0.5 and got[("b.tsv", 2)].brands is None
     assert got[("b.tsv", 3)].product_name == "quoted name"
