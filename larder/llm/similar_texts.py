@@ -43,6 +43,8 @@ BITMAP_BITS = 1 << 23
 COUNTED_SHINGLES = 4_000_000
 # 64-bit numbers in a set's fingerprint, at least. Larger sets have longer ones, or else all their bits were random.
 PARITY_WORDS = 16
+# Those of sets too large for the shortest, with bits to spare for 7,000 shingles.
+LONGER_WORDS = 64
 # Texts cut into fragments at once.
 CUT_TEXTS = 500
 # Pairs are broadcast up to this number (about 25 MB), and joined by a shuffle beyond it.
@@ -104,9 +106,9 @@ def parity(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd, bitorder="little").view(np.int64)
 
 
-def brief_parity(fingerprint: np.ndarray) -> np.ndarray:
-    """The fingerprint as if it had been made as short as any: bits that then fall on one place add modulo 2."""
-    return np.bitwise_xor.reduce(fingerprint.reshape(-1, PARITY_WORDS), axis=0)
+def brief_parity(fingerprint: np.ndarray, words: int = PARITY_WORDS) -> np.ndarray:
+    """The fingerprint as if it had been made shorter: bits that then fall on one place add modulo 2."""
+    return np.bitwise_xor.reduce(fingerprint.reshape(-1, words), axis=0)
 
 
 def _folded(x: Column, y: Column) -> Column:
@@ -117,9 +119,9 @@ def _folded(x: Column, y: Column) -> Column:
     return F.when(F.size(x) > F.size(y), short).otherwise(x)
 
 
-def brief_difference(x: Column, y: Column) -> Column:
-    """In how many bits two brief fingerprints differ."""
-    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(PARITY_WORDS)), F.lit(0))
+def brief_difference(x: Column, y: Column, words: int = PARITY_WORDS) -> Column:
+    """In how many bits two fingerprints of ``words`` numbers differ; null if there is none."""
+    return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(words)), F.lit(0))
 
 
 def differing_bits(x: Column, y: Column) -> Column:
@@ -254,12 +256,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     part.column(0), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
                     pa.array(prints, longs), pa.array([brief_parity(p) for p in prints], longs),
+                    pa.array([brief_parity(p, LONGER_WORDS) if len(p) >= LONGER_WORDS else None for p in prints], longs),
                     pa.array([100 * len(rare) // max(1, len(rare) + len(frequent)) for rare, frequent in firsts], pa.int32()),
                     pa.array([rare for rare, _ in firsts], longs), pa.array([frequent for _, frequent in firsts], longs),
-                ], ["id", "size", "identity", "parity", "brief", "own", "rare", "frequent"])
+                ], ["id", "size", "identity", "parity", "brief", "longer", "own", "rare", "frequent"])
 
     sets = written(texts.mapInArrow(
-        summarise, f"id {kind}, size long, identity binary, parity array<long>, brief array<long>, own int, rare array<long>, frequent array<long>"))
+        summarise, f"id {kind}, size long, identity binary, parity array<long>, brief array<long>, longer array<long>, "
+        "own int, rare array<long>, frequent array<long>"))
     firsts = sets.where("size > 0 and id is not null")
     # Equal sets are linked as they are; one of them stands for all.
     same = firsts.groupBy("identity", "size").agg(F.min("id").alias("a"))
@@ -287,11 +291,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         parts = crowd.groupBy("shingle", "component").agg(F.count("*").alias("n"))
         largest = parts.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts"))
         crowd = crowd.join(largest.where("parts > 1"), "shingle").select("shingle", "id", "size", "component", "largest")
-        crowd = passing.written(crowd.join(sets.select("id", F.col("brief").alias("parity")), "id"))
+        crowd = passing.written(crowd.join(sets.select("id", "brief", "longer"), "id"))
         # The join itself rules pairs out by their brief fingerprints, so it makes no row for them.
         rest = crowd.where("component <> largest").alias("x").join(crowd.alias("y"), "shingle").where(
             (F.col("x.component") != F.col("y.component")) & _similar("x.size", "y.size", percent)
-            & _room(brief_difference(F.col("x.parity"), F.col("y.parity")), "x", "y", percent))
+            & _room(brief_difference(F.col("x.brief"), F.col("y.brief")), "x", "y", percent)
+            & F.coalesce(_room(brief_difference(F.col("x.longer"), F.col("y.longer"), LONGER_WORDS), "x", "y", percent), F.lit(True)))
         rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
         rest = passing.written(_plausible(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent))
         links = links.unionByName(_links(texts, rest, percent)).unionByName(copies)
