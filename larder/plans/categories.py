@@ -53,7 +53,7 @@ def nutrition_by_single_category(cleaned: DataFrame) -> DataFrame:
     Items count without case and surrounding spaces, no-break ones included; a
     product belongs to each of its items once.
     """
-    items = F.transform(F.split("categories", ","), lambda c: F.lower(F.regexp_replace(c, "^[ \u00a0]+|[ \u00a0]+$", "")))
+    items = F.transform(F.split("categories", ","), lambda c: F.lower(F.regexp_replace(c, "^[ \u00a0]+|[ \u00a0]+\\z", "")))
     single = cleaned.withColumn("category", F.explode(F.array_distinct(F.array_remove(items, ""))))
     means = [F.avg(f"{n}_100g").alias(f"avg_{n}") for n in ("sodium", "sugars", "fat", "proteins")]
     return single.groupBy("category").agg(*means, F.count("*").alias("product_count"))
