@@ -7,7 +7,6 @@ languages are told apart by what differs between just these two.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -44,7 +43,11 @@ STEPS = 150
 PENALTY = 1e-4
 # Bytes whose buckets are counted at once.
 CHUNK = 4_000_000
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether the text has a letter of any script; figures such as ² and Ⅷ are none."""
+    return any(map(str.isalpha, text))
 
 
 def _letters() -> np.ndarray:
@@ -102,7 +105,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and certainty of each text; ``und`` and 0 where it is null or has no letter."""
         out = [(UNDETERMINED, 0.0)] * len(texts)
-        rows = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if self.languages else []
+        rows = [i for i, t in enumerate(texts) if t and has_letter(t)] if self.languages else []
         if not rows:
             return out
         x = np.ones((len(rows), BUCKETS + 1), np.float32)
@@ -160,7 +163,7 @@ def train_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     @F.pandas_udf("binary")
     def profile(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: letter_profile(t).tobytes() if LETTER.search(t) else None)
+        return texts.map(lambda t: letter_profile(t).tobytes() if has_letter(t) else None)
 
     rows = chosen.select("id", "lang", profile("content").alias("x")).where("x is not null").toPandas()
     if rows.empty:

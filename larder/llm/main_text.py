@@ -40,8 +40,10 @@ INLINE = frozenset(
 BOILERPLATE = frozenset("head nav footer aside form button select menu dialog".split())
 BOILERPLATE_NAME = re.compile(
     r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal"
-    r"|nav|navbar|navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe"
-    r"|toolbar|widget|contentinfo|complementary|search)(?:[-_].*)?",
+    r"|nav|navbar|navigation|newsletter|notices?|popup|promo|sharing|sidebar|social|sponsored|subscribe"
+    r"|toolbar|widget|contentinfo|complementary|search)(?:[-_].*)?"
+    # These two also begin names of ordinary sections, such as related-work and share-price.
+    r"|(?:related|share)(?:[-_](?:articles?|bar|block|box|buttons?|content|icons?|items?|links?|list|news|posts?|reading|stories|this|tools?|widget))?",
     re.IGNORECASE,
 )
 ARTICLE = frozenset(("article", "main"))
@@ -108,7 +110,9 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         position = tag.end
         if tag.name not in INLINE:
             end_line()
-        if not tag.closes and tag.is_boilerplate(articles > 0) and (close := _closing(tags, at, unclosed)):
+        close = _closing(tags, at, unclosed) if not tag.closes and tag.is_boilerplate(articles > 0) else None
+        # Some pages lie in one form as a whole.
+        if close and not (tag.name == "form" and 2 * (tags[close].begin - tag.end) > len(page)):
             at, position = close, tags[close].end
             end_line()
         elif tag.name == "a":

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from odd_rows import documents, odd_documents, prose
 
-from larder.llm.language import UNDETERMINED, train_language_model, with_language
+from larder.llm.language import UNDETERMINED, has_letter, train_language_model, with_language
 from larder.llm.leaks import find_leaks, without_leaks
 from larder.llm.licenses import NOTICES, find_licenses
 from larder.llm.main_text import main_text, with_main_text
@@ -118,6 +118,10 @@ def spoken(spark):
                                  "doc_id long, text string, lang string")
 
 
+def test_figures_are_no_letters():
+    assert not any(map(has_letter, ("", "12 ² ½ Ⅷ _ 🙂", " \n"))) and all(map(has_letter, ("1a", "² é", "文")))
+
+
 def test_languages_of_documents(spoken):
     got = with_language(spoken, train_language_model(spoken)).collect()
     known = [r for r in got if r["doc_id"] < 1000]
@@ -148,6 +152,12 @@ def test_languages_of_documents(spoken):
     ("<p>" + "Word " * 60 + "</p><div>a</div><div>b</div><div>c</div><article>Teaser one</article><article>Teaser two</article>",
      ("Word " * 60).strip() + "\n\na\n\nb"),
     ("<div><a href=x>Short</a></div><p>page</p>", "Short\n\npage"),
+    # A form around the whole page holds the text; its controls and small forms go.
+    ("<form action=x><p>" + "Word " * 60 + "</p><button>Send</button><select><option>1</option></select></form><form><label>Mail</label></form>",
+     ("Word " * 60).strip()),
+    # Sections that are only named like widgets stay.
+    ("<article><p>Text.</p><div id='related-work'>Earlier work</div><p class='share-price'>12 euros</p><div class='share-buttons'>no</div>"
+     "<div class=related>no</div></article>", "Text.\n\nEarlier work\n\n12 euros"),
 ])
 def test_main_text_of_pages(page, text):
     assert main_text(page) == text
