@@ -109,7 +109,7 @@ SELECT h.file_name, t.column_name
 FROM header_lists h, column_types t
 WHERE t.required AND NOT list_contains(h.names, t.column_name)"""
 
-_DECLARED = [
+DECLARED_COLUMNS = [
     ("code", "string"), ("product_name", "string"), ("quantity", "string"), ("packaging", "string"),
     ("brands", "string"), ("categories", "string"), ("categories_tags", "string"), ("countries", "string"),
     ("states", "string"), ("nutriscore_score", "int"), ("nutriscore_grade", "string"),
@@ -118,7 +118,7 @@ _DECLARED = [
 ]
 
 
-def _typed_field(name: str, kind: str) -> str:
+def typed_field(name: str, kind: str) -> str:
     raw = f"fields[list_position(names, '{name}')]"
     if kind == "int":
         return f"{sql.integer(raw)} AS {name}"
@@ -150,12 +150,18 @@ split AS (
   FROM tokens
 ),
 parsed AS (
-  SELECT s.file_name, s.line_no, {", ".join(_typed_field(n, k) for n, k in _DECLARED)}
+  SELECT s.file_name, s.line_no, {", ".join(typed_field(n, k) for n, k in DECLARED_COLUMNS)}
   FROM split s JOIN usable u ON s.file_name = u.file_name
 )"""
 
+
+def parsed_lines_cte(table: str) -> str:
+    """The same steps over another table of lines: ``usable`` headers, ``split`` fields and ``parsed`` rows."""
+    return _PARSED_CTE.replace("FROM export_lines", f"FROM {table}")
+
+
 PARSE_EXPORT_LINES_SQL = f"""WITH {_PARSED_CTE}
-SELECT file_name, line_no, {sql.product_select([n for n, _ in _DECLARED])} FROM parsed"""
+SELECT file_name, line_no, {sql.product_select([n for n, _ in DECLARED_COLUMNS])} FROM parsed"""
 
 CLEAN_NUTRITION_FROM_LINES_SQL = f"""WITH {_PARSED_CTE},
 {sql.cleaned_rows_cte(source="parsed", typed_source=True)}
@@ -166,7 +172,7 @@ CATALOG_EXTRACT_FROM_LINES_SQL = f"""WITH {_PARSED_CTE},
 SELECT code, product_name, brands, categories, countries FROM survivors WHERE {sql.ACTIVE_CONDITION}"""
 
 
-_MEASURED = [(n, k) for n, k in _DECLARED if k != "string"]
+_MEASURED = [(n, k) for n, k in DECLARED_COLUMNS if k != "string"]
 
 EXPORT_FAULTS_SQL = f"""WITH {_PARSED_CTE},
 counted AS (
@@ -174,7 +180,7 @@ counted AS (
 ),
 bad AS ({" UNION ALL ".join(
     f"SELECT file_name, line_no, 'bad_value' AS fault, '{n}' AS column_name, fields[list_position(names, '{n}')] AS value "
-    f"FROM counted WHERE fields[list_position(names, '{n}')] IS NOT NULL AND ({_typed_field(n, k).rsplit(' AS ', 1)[0]}) IS NULL"
+    f"FROM counted WHERE fields[list_position(names, '{n}')] IS NOT NULL AND ({typed_field(n, k).rsplit(' AS ', 1)[0]}) IS NULL"
     for n, k in _MEASURED)})
 SELECT file_name, 1 AS line_no, 'header_collision' AS fault, NULL AS column_name, NULL AS value
 FROM header_lists WHERE len(list_distinct(names)) < len(names)

@@ -122,10 +122,7 @@ def missing_required(lines: DataFrame, declared: Sequence[DeclaredColumn]) -> Da
     """
     required = [c.name for c in declared if c.required]
     wanted = F.array(*[F.lit(n) for n in required]) if required else F.array().cast("array<string>")
-    heads = header_fields(lines).select(
-        "file_name", F.transform("raw_names", tidy_name_expr).alias("names")
-    )
-    return heads.select(
+    return tidy_headers(lines).select(
         "file_name", F.explode(F.array_except(wanted, F.col("names"))).alias("column_name")
     )
 
@@ -170,18 +167,29 @@ def _data_lines(lines: DataFrame, names: Sequence[str], broadcast_max_files: int
     ``__width`` is the number of header fields and ``__pos<i>`` the place of
     ``names[i]`` among them, 0 if the file lacks it.
     """
-    heads = header_fields(lines).select("file_name", F.transform("raw_names", tidy_name_expr).alias("names"))
-    positions = heads.filter(~names_collide()).select(
-        "file_name", F.size("names").alias("__width"),
-        *[F.array_position("names", F.lit(n)).cast("int").alias(f"__pos{i}") for i, n in enumerate(names)],
-    )
-    if positions.count() <= broadcast_max_files:
-        positions = F.broadcast(positions)
+    heads = tidy_headers(lines).filter(~names_collide())
     text = strip_line_end(F.col("line"))
     data = lines.filter((F.col("line_no") > F.lit(1)) & (text != F.lit(""))).select(
         "file_name", "line_no", split_fields(text).alias("__fields")
     )
-    return data.join(positions, on="file_name", how="inner")
+    return with_field_places(data, heads, names, "inner", broadcast_max_files)
+
+
+def tidy_headers(lines: DataFrame) -> DataFrame:
+    """``(file_name, names)`` from line 1 of each file, names tidied."""
+    return header_fields(lines).select("file_name", F.transform("raw_names", tidy_name_expr).alias("names"))
+
+
+def with_field_places(data: DataFrame, heads: DataFrame, names: Sequence[str], how: str,
+                      broadcast_max_files: int = BROADCAST_MAX_FILES) -> DataFrame:
+    """``data`` with its file's ``__width``, ``__collides`` and ``__pos0, __pos1 ...`` from ``heads`` (see :func:`tidy_headers`)."""
+    positions = heads.select(
+        "file_name", F.size("names").alias("__width"), names_collide().alias("__collides"),
+        *[F.array_position("names", F.lit(n)).cast("int").alias(f"__pos{i}") for i, n in enumerate(names)],
+    )
+    if positions.count() <= broadcast_max_files:
+        positions = F.broadcast(positions)
+    return data.join(positions, on="file_name", how=how)
 
 
 def names_collide() -> Column:
@@ -189,7 +197,8 @@ def names_collide() -> Column:
     return F.size(F.array_distinct("names")) < F.size("names")
 
 
-def _field(i: int) -> Column:
+def field_at(i: int) -> Column:
+    """Text of the declared column ``i`` in a line from :func:`with_field_places`; null if the file lacks it."""
     pos = F.col(f"__pos{i}")
     return F.when(pos > F.lit(0), F.get(F.col("__fields"), pos - F.lit(1)))
 
@@ -209,7 +218,7 @@ def parse_export(lines: DataFrame, declared: Sequence[DeclaredColumn],
     rows = _data_lines(lines, [c.name for c in declared], broadcast_max_files).select(
         F.col("file_name").cast("string"),
         F.col("line_no").cast("bigint"),
-        *[typed_value(_field(i), c.data_type).cast(spark_type_name(c.data_type)).alias(c.name)
+        *[typed_value(field_at(i), c.data_type).cast(spark_type_name(c.data_type)).alias(c.name)
           for i, c in enumerate(declared)],
     )
     return ParsedExport(rows=rows, header_names=header_names(lines), missing_required=missing_required(lines, declared))
@@ -234,11 +243,10 @@ def export_faults(lines: DataFrame, declared: Sequence[DeclaredColumn],
     n = F.size("__fields")
     found = [F.when(n < F.col("__width"), fault("missing_fields")).when(n > F.col("__width"), fault("extra_fields"))]
     for i, c in enumerate(typed):
-        bad = _field(i).isNotNull() & typed_value(_field(i), c.data_type).isNull()
-        found.append(F.when(bad, fault("bad_value", F.lit(c.name), _field(i))))
+        bad = field_at(i).isNotNull() & typed_value(field_at(i), c.data_type).isNull()
+        found.append(F.when(bad, fault("bad_value", F.lit(c.name), field_at(i))))
     of_lines = data.select(F.col("file_name").cast("string"), F.col("line_no").cast("bigint"), F.inline(F.array_compact(F.array(*found))))
-    heads = header_fields(lines).select("file_name", F.transform("raw_names", tidy_name_expr).alias("names"))
-    of_files = heads.filter(names_collide()).select(
+    of_files = tidy_headers(lines).filter(names_collide()).select(
         F.col("file_name").cast("string"), F.lit(1).cast("bigint").alias("line_no"), F.inline(F.array(fault("header_collision"))))
     return of_files.unionByName(of_lines)
 

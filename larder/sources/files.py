@@ -65,7 +65,8 @@ def job_output_dir(spark: SparkSession, job: str, output_dir: str | None = None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
             raise RuntimeError(
                 f"no output folder: pass output_dir, or set {OUTPUT_DIR_CONF} or spark.checkpoint.dir "
                 "to a folder every executor can reach"
@@ -74,6 +75,14 @@ def job_output_dir(spark: SparkSession, job: str, output_dir: str | None = None)
     return f"{root.rstrip('/')}/larder-output/{job}/{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's checkpoint folder, so that a lost executor costs no recomputation."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(job_output_dir(df.sparkSession, "checkpoints"))
+    return df.checkpoint()
+
+
 _SCRATCH: list[str] = []
 
 

@@ -9,7 +9,7 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("food_products", "export_lines", "column_types")
+TABLES = ("food_products", "export_lines", "column_types", "delivery_lines")
 
 
 def duck(tables_dir: str, sql: str) -> list[tuple]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from larder.plans import (analysis, cleaning, export_files, extract, normalization, outliers, partitioning, products,
+from larder.plans import (analysis, cleaning, deliveries, export_files, extract, normalization, outliers, partitioning, products,
                           profiling, variants)
 from oracle import assert_same_rows, assert_sorted_desc
 
@@ -47,6 +47,9 @@ REPORTS = [
     ("catalog_extract_from_lines", export_files.catalog_extract_from_lines,
      export_files.CATALOG_EXTRACT_FROM_LINES_SQL, None),
     ("export_faults", export_files.export_faults_report, export_files.EXPORT_FAULTS_SQL, None),
+    ("apply_deliveries", deliveries.apply_deliveries, deliveries.CURRENT_RECORDS_SQL, None),
+    ("product_history", deliveries.product_history, deliveries.RECORD_VERSIONS_SQL, None),
+    ("same_products", deliveries.same_products, deliveries.SAME_PRODUCTS_SQL, None),
     ("merged_products", products.merged_products, products.MERGED_PRODUCTS_SQL, None),
     ("category_outliers", outliers.category_outliers, outliers.CATEGORY_OUTLIERS_SQL, None),
     ("nutrition_reports", analysis.nutrition_reports, analysis.NUTRITION_REPORTS_SQL, None),
