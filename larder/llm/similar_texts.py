@@ -124,11 +124,18 @@ def brief_difference(x: Column, y: Column, words: int = PARITY_WORDS) -> Column:
     return sum((F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(words)), F.lit(0))
 
 
+def _bits_between(x: Column, y: Column) -> Column:
+    """In how many bits two fingerprints of one length differ; null if there is none.
+
+    A loop, as spelling out each of many numbers makes code too long for the JVM to compile.
+    """
+    return F.aggregate(F.zip_with(x, y, lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0), lambda n, more: n + more)
+
+
 def differing_bits(x: Column, y: Column) -> Column:
     """In how many bits two fingerprints differ, the longer one folded to the length of the other."""
-    bits = F.zip_with(_folded(x, y), _folded(y, x), lambda v, w: F.bit_count(v.bitwiseXOR(w)))
     return F.when(F.greatest(F.size(x), F.size(y)) == PARITY_WORDS, brief_difference(x, y)).otherwise(
-        F.aggregate(bits, F.lit(0), lambda n, more: n + more))
+        _bits_between(_folded(x, y), _folded(y, x)))
 
 
 def _may_be_similar(x: str, y: str, percent: int) -> Column:
@@ -229,6 +236,14 @@ def _without_order(document: str) -> Column:
     return F.struct(F.col(document)["id"].alias("id"), F.col(document)["size"].alias("size"))
 
 
+def _unconnected(crowd: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``x, y`` from different components that share a shingle and may be similar by size and shorter fingerprints."""
+    return crowd.where("component <> largest").alias("x").join(crowd.alias("y"), "shingle").where(
+        (F.col("x.component") != F.col("y.component")) & _similar("x.size", "y.size", percent)
+        & _room(brief_difference(F.col("x.brief"), F.col("y.brief")), "x", "y", percent)
+        & F.coalesce(_room(_bits_between(F.col("x.longer"), F.col("y.longer")), "x", "y", percent), F.lit(True)))
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``id_col, n_shingles, component_id`` for every document.
@@ -293,10 +308,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         crowd = crowd.join(largest.where("parts > 1"), "shingle").select("shingle", "id", "size", "component", "largest")
         crowd = passing.written(crowd.join(sets.select("id", "brief", "longer"), "id"))
         # The join itself rules pairs out by their brief fingerprints, so it makes no row for them.
-        rest = crowd.where("component <> largest").alias("x").join(crowd.alias("y"), "shingle").where(
-            (F.col("x.component") != F.col("y.component")) & _similar("x.size", "y.size", percent)
-            & _room(brief_difference(F.col("x.brief"), F.col("y.brief")), "x", "y", percent)
-            & F.coalesce(_room(brief_difference(F.col("x.longer"), F.col("y.longer"), LONGER_WORDS), "x", "y", percent), F.lit(True)))
+        rest = _unconnected(crowd, percent)
         rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
         rest = passing.written(_plausible(rest.join(pairs, ["a", "b"], "left_anti"), sets, percent))
         links = links.unionByName(_links(texts, rest, percent)).unionByName(copies)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from larder.llm.exact_dedup import exact_groups, without_copies
 from larder.llm.repeated_passages import without_repeated_passages
 from larder.llm.shingles import shingle_set
-from larder.llm.similar_texts import differing_bits, parity, similar_groups, without_near_copies
+from larder.llm.similar_texts import _unconnected, differing_bits, parity, similar_groups, without_near_copies
 
 
 def by_id(df) -> dict:
@@ -110,6 +110,21 @@ def test_similar_groups_equal_brute_force(spark):
     assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(shingles(t)) for i, t in enumerate(texts)}
 
 
+def test_the_comparison_within_large_groups_is_compiled(spark, capsys):
+    # The JVM only interprets methods of over 8,000 bytes, which is many times slower.
+    crowd = spark.range(9).selectExpr("id % 2 shingle", "id", "10L size", "id component", "0L largest",
+                                      "array_repeat(id, 16) brief", "array_repeat(id, 64) longer")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        capsys.readouterr()
+        _unconnected(crowd.hint("merge"), 75).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_three_similar_texts_equal_brute_force(spark):
     texts, want = {}, {}
     for trio in range(400):
