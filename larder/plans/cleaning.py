@@ -95,7 +95,8 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, path: str, single_file: bo
     """
     saved = write_parquet(clean_rows(raw, count_as=LISTINGS), f"{path}/cleaned")
     rows = open_cleaned(spark, saved)
-    write_csv(rows, f"{path}/nutrition", single_file=single_file)
+    # One task writes the single file. It reads the compact Parquet copy itself, which is far less than all rows from a shuffle.
+    write_csv(rows.coalesce(1) if single_file else rows, f"{path}/nutrition")
     handoff = read_csv(spark, f"{path}/nutrition", rows.schema)
     totals = read_parquet(spark, saved).agg(
         F.lit(raw.count()).alias("raw"), F.sum(LISTINGS).alias("complete"), F.count(F.lit(1)).alias("deduplicated"))

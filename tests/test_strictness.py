@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,20 @@ def test_csv_keeps_every_text(spark, out_dir):
     assert back == dict(enumerate(texts))
 
 
+def test_one_csv_file_is_read_by_several_tasks(spark, out_dir):
+    texts = ["a\nb", "\r", "  ", "", None, "c\r\n\\d", "\t"] * 3000
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    write_csv(df, out_dir, single_file=True)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        back = read_csv(spark, out_dir, df.schema)
+        assert back.rdd.getNumPartitions() > 3
+        assert Counter(r["t"] for r in back.collect()) == Counter(texts)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_partitions_with_long_labels(spark, out_dir):
     labels = ["文" * 99 + "字", "文" * 90 + "字" * 10, "short", ""]
     rows = [(str(i), f"name {i}", "brand", label or "!!!", None) for i, label in enumerate(labels)]
