@@ -34,7 +34,7 @@ from larder.operators.columns import normalize_names, require_columns
 from larder.plans import sql_text as sql
 from larder.plans.catalog import read_products
 from larder.plans.extract import EXTRACT_REQUIRED, one_per_barcode
-from larder.sources.files import job_output_dir, read_parquet, write_parquet
+from larder.sources.files import gathered_by_folder, job_output_dir, read_parquet, write_parquet
 
 PARTITION_COLUMNS = ["categories", "year"]
 SLICE_LABEL = "Snacks Sweet snacks Biscuits"
@@ -185,7 +185,7 @@ def update_partitioned(spark: SparkSession, path: str, delivery: DataFrame, stag
     filled = rows.select(F.col("categories").alias("_label"), F.col("year").alias("_year")).distinct()
     emptied = folders.join(filled, F.col("categories").eqNullSafe(F.col("_label")) & F.col("year").eqNullSafe(F.col("_year")), "left_anti")
     rows = rows.unionByName(emptied.withColumn(EMPTIED, F.lit(True)), allowMissingColumns=True)
-    (rows.hint("rebalance", *PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (gathered_by_folder(rows, PARTITION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").partitionBy(*PARTITION_COLUMNS).parquet(path))
     spark.catalog.refreshByPath(path)
     return open_partitioned(spark, path)

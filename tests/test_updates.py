@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from larder.operators import quantiles
 from larder.operators.quantiles import group_quantiles
@@ -47,6 +48,22 @@ def test_update_rewrites_only_folders_that_change(spark, out_dir):
     assert open_partitioned(spark, path).rows.count() == 9
 
 
+def test_each_folder_is_one_file_however_much_is_written(spark, out_dir):
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "64k")
+    try:
+        rows = spark.range(8000).repartition(8).selectExpr(
+            "cast(id as string) code", "sha2(cast(id as string), 512) product_name", "sha2(cast(-id as string), 512) brands",
+            "concat('label ', id % 50) categories", "make_timestamp(2018 + int(id / 50) % 4, 5, 1, 0, 0, 0) created_datetime")
+        path = run_partitioning(spark, rows, f"{out_dir}/catalogue").path
+        assert len(files_of(path)) == 200
+        run = update_partitioned(spark, path, rows.where("code % 3 = 0").withColumn("brands", F.lit("new")), f"{out_dir}/staging")
+        assert len(files_of(path)) == 200 and run.rows.count() == 8000
+    finally:
+        spark.conf.set(advisory, before)
+
+
 def test_group_quantiles_equal_numpy_in_large_and_small_groups(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "LARGE_GROUP", 20_000)
     rng = random.Random(4)
