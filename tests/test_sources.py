@@ -13,7 +13,7 @@ from larder.plans import extract, partitioning
 from larder.plans.catalog import NUTRITION_SCHEMA, read_products
 from larder.plans.cleaning import run_cleaning
 from larder.sources import (header_names, missing_required, parse_export, read_csv, read_delimited, read_json,
-                            read_json_text, write_csv, write_json)
+                            read_json_text, write_csv, write_json, write_parquet)
 from larder.sources.export_lines import DeclaredColumn
 
 AWKWARD_TEXT = [" a ", "   ", "", None, 'q"x,y', "line\nbreak", "cr\rreturn", "\t", "back\\slash", "漢字 é 😀"]
@@ -107,6 +107,20 @@ def test_partition_folders_read_back(spark, tables, out_dir):
     assert run.read_slice(spark, "no such label", 1999).count() == 0
 
 
+def test_each_folder_gets_one_file_when_rows_outgrow_the_advisory_size(spark, out_dir):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    rows = spark.range(0, 80_000, 1, 16).select(F.sha2(F.col("id").cast("string"), 256).alias("text"), (F.col("id") % 40).alias("folder"))
+    spark.conf.set(size, "400k")
+    try:
+        write_parquet(rows, out_dir, partition_by=["folder"])
+    finally:
+        spark.conf.set(size, before)
+    files = {f: len([n for n in os.listdir(f"{out_dir}/{f}") if n.endswith(".parquet")]) for f in os.listdir(out_dir) if "=" in f}
+    assert files == {f"folder={i}": 1 for i in range(40)}
+    assert spark.read.parquet(out_dir).count() == 80_000
+
+
 def test_read_delimited_tsv(spark, out_dir):
     path = os.path.join(out_dir, "export.tsv")
     with open(path, "w", encoding="utf-8") as f:
